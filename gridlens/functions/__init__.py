@@ -1 +1,17 @@
 """Column expressions shared by the operators; all built-in Spark SQL functions."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+EXACT_SUM_TYPE = "decimal(38,9)"
+
+
+def exact_sum(c: str | Column) -> Column:
+    """Sum of doubles through ``decimal(38,9)``: exact and independent of row order.
+
+    Double addition depends on the order rows meet in, which varies with
+    partitioning; summing as decimals makes every rerun give the same value,
+    so ties between totals stay ties.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    return F.sum(col.cast(EXACT_SUM_TYPE)).cast("double")

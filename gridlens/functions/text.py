@@ -51,9 +51,9 @@ def parse_flag_date(c: str | Column) -> Column:
     """
     t = col_of(c)
     return (
-        F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+        F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
         .when(t.rlike(ISO_DATETIME_PATTERN), F.to_date(F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss"))))
-        .when(t.rlike(US_DATE_PATTERN), F.try_to_date(t, F.lit("M/d/yyyy")))
+        .when(t.rlike(US_DATE_PATTERN), F.try_to_date(t, "M/d/yyyy"))
     )
 
 

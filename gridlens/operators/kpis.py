@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridlens.functions import exact_sum
+
 
 def _peak_month(kwh: Column, month: Column) -> Column:
     """Month of the largest value, the earliest on a tie, as yyyy-MM-dd (null when none)."""
@@ -13,7 +15,7 @@ def _peak_month(kwh: Column, month: Column) -> Column:
 
 def _history_aggs(kwh: Column, month: Column) -> list[Column]:
     return [
-        F.coalesce(F.sum(kwh), F.lit(0.0)).alias("total_kwh"),
+        F.coalesce(exact_sum(kwh), F.lit(0.0)).alias("total_kwh"),
         F.coalesce(F.avg(kwh), F.lit(0.0)).alias("mean_monthly_kwh"),
         F.coalesce(F.max(kwh), F.lit(0.0)).alias("peak_kwh"),
         F.coalesce(_peak_month(kwh, month), F.lit("")).alias("peak_month"),

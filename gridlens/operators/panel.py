@@ -37,22 +37,26 @@ def quarantined_rows(readings: DataFrame) -> DataFrame:
     )
 
 
-def latest_deliveries(readings: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def latest_deliveries(readings: DataFrame, first_arrival: bool = False) -> DataFrame:
     """One row per reading_id: the delivery with the latest ``ingested_at``.
 
     An aggregation rather than a window, so exact copies collapse in the
     map-side partial aggregate and a reading delivered very many times never
-    lands whole in one task.
+    lands whole in one task.  ``first_arrival`` adds the earliest
+    ``ingested_at`` of the reading as ``first_ingested_at``.
     """
     keep = ["meter_no", "year", "month", "consumption_kwh", "read_at", "read_type", "batch_id", "ingested_at"]
-    keep += [c for c in (extra or []) if c not in keep]
-    latest = F.max_by(F.struct(*[F.col(c) for c in keep]), F.col("ingested_at"))
-    return readings.groupBy("reading_id").agg(latest.alias("_d")).select("reading_id", "_d.*")
+    aggs = [F.max_by(F.struct(*[F.col(c) for c in keep]), F.col("ingested_at")).alias("_d")]
+    if first_arrival:
+        aggs.append(F.min("ingested_at").alias("first_ingested_at"))
+    out = readings.groupBy("reading_id").agg(*aggs)
+    return out.select("reading_id", "_d.*", *(["first_ingested_at"] if first_arrival else []))
 
 
-def normalize(rows: DataFrame) -> DataFrame:
+def normalize(rows: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Type delivered rows that have a usable period as panel rows (keeps ``ingested_at``, ``batch_id``)."""
     return rows.where(quarantine_reason().isNull()).select(
+        *(extra or []),
         "reading_id",
         blank_to_null("meter_no").alias("meter"),
         F.make_date(F.col("year"), F.col("month"), F.lit(1)).alias("month"),

@@ -10,18 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridlens.functions import exact_sum
+
 from gridlens.functions.text import clean_label
 
 
 def monthly_totals(panel: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Sum of kwh per month (and keys); months without rows have no row."""
     keys = keys or []
-    return panel.groupBy(*keys, "month").agg(F.sum("kwh").alias("kwh"))
+    return panel.groupBy(*keys, "month").agg(exact_sum("kwh").alias("kwh"))
 
 
 def meter_months(panel: DataFrame) -> DataFrame:
     """One row per (meter, month) with panel rows, null meter included: kwh sum and row count."""
-    return panel.groupBy("meter", "month").agg(F.sum("kwh").alias("kwh"), F.count(F.lit(1)).alias("readings"))
+    return panel.groupBy("meter", "month").agg(exact_sum("kwh").alias("kwh"), F.count(F.lit(1)).alias("readings"))
 
 
 def meter_monthly_series(panel: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ def monthly_totals_by_feeder(panel: DataFrame, meters: DataFrame, feeders: DataF
     mm = with_register(meter_months(panel), meters)
     fed = mm.join(feeders.select("feeder_id", "feeder_code"), "feeder_id", "left")
     return fed.groupBy("feeder_id", "feeder_code", "month").agg(
-        F.sum("kwh").alias("kwh"), F.count("meter").alias("meters")
+        exact_sum("kwh").alias("kwh"), F.count("meter").alias("meters")
     )
 
 
@@ -61,7 +63,7 @@ def with_class(mm: DataFrame, meters: DataFrame) -> DataFrame:
 def monthly_totals_by_class(panel: DataFrame, meters: DataFrame) -> DataFrame:
     """Monthly kwh and distinct meters per customer class."""
     return with_class(meter_months(panel), meters).groupBy("customer_class", "month").agg(
-        F.sum("kwh").alias("kwh"), F.count("meter").alias("meters")
+        exact_sum("kwh").alias("kwh"), F.count("meter").alias("meters")
     )
 
 

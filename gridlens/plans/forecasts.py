@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridlens.functions import exact_sum
+
 from gridlens.operators import forecast as FC
 from gridlens.operators import kpis as K
 from gridlens.operators import series as S
@@ -69,7 +71,7 @@ def summary_of(timeline: DataFrame) -> DataFrame:
     recent = (F.col("kind") == "history") & (F.col("month") > F.add_months(last, -12))
     fc = F.col("kind") == "forecast"
     out = timeline.agg(
-        F.coalesce(F.sum(F.when(recent, F.col("kwh"))), F.lit(0.0)).alias("history_12m_kwh"),
+        F.coalesce(exact_sum(F.when(recent, F.col("kwh"))), F.lit(0.0)).alias("history_12m_kwh"),
         F.coalesce(F.sum(F.when(fc, F.col("kwh"))), F.lit(0.0)).alias("forecast_kwh"),
         F.avg(F.when(fc, F.col("kwh"))).alias("forecast_mean_kwh"),
     )
@@ -104,7 +106,7 @@ def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def yearly_average(series: DataFrame) -> DataFrame:
     """Per calendar year: total, months present, mean monthly kwh and growth over the previous year."""
     y = series.groupBy(F.year("month").alias("year")).agg(
-        F.sum("kwh").alias("total_kwh"), F.count(F.lit(1)).alias("months")
+        exact_sum("kwh").alias("total_kwh"), F.count(F.lit(1)).alias("months")
     ).withColumn("mean_monthly_kwh", F.col("total_kwh") / F.col("months"))
     prev = y.select((F.col("year") + 1).alias("year"), F.col("mean_monthly_kwh").alias("_prev"))
     growth = F.when(F.col("_prev") != 0, F.col("mean_monthly_kwh") / F.col("_prev") - 1)
@@ -172,7 +174,7 @@ def kpis_by_feeder(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.kpi_table(FC.forecast_timeline(series, fc, ["feeder_id"]), ["feeder_id"])
 
 
-TOTALS_CTE = PANEL_CTE + ",\ntot AS (SELECT month, sum(kwh) AS kwh FROM panel GROUP BY month)"
+TOTALS_CTE = PANEL_CTE + ",\ntot AS (SELECT month, sum(kwh::DECIMAL(38,9))::DOUBLE AS kwh FROM panel GROUP BY month)"
 
 FUTURE_MONTHS_SQL = f"""WITH {TOTALS_CTE}
 SELECT CAST(k AS INTEGER) AS step, CAST((SELECT max(month) FROM tot) + to_months(CAST(k AS INTEGER)) AS DATE) AS month
@@ -222,14 +224,14 @@ SELECT CAST((SELECT b FROM span) + to_months(CAST(k AS INTEGER)) AS DATE) AS mon
 FROM fin, range(1, 13) r(k) WHERE (SELECT n_present FROM span) >= 24"""
 
 HISTORY_KPIS_SQL = f"""WITH {TOTALS_CTE}
-SELECT coalesce(sum(kwh), 0.0) AS total_kwh, coalesce(avg(kwh), 0.0) AS mean_monthly_kwh,
+SELECT coalesce(sum(kwh::DECIMAL(38,9))::DOUBLE, 0.0) AS total_kwh, coalesce(avg(kwh), 0.0) AS mean_monthly_kwh,
        coalesce(max(kwh), 0.0) AS peak_kwh,
        coalesce(strftime(arg_min(month, (-kwh, month)), '%Y-%m-%d'), '') AS peak_month
 FROM tot"""
 
 YEARLY_AVERAGE_CONSUMPTION_SQL = f"""WITH {TOTALS_CTE},
-y AS (SELECT CAST(year(month) AS INTEGER) AS year, sum(kwh) AS total_kwh, count(*) AS months,
-             sum(kwh) / count(*) AS mean_monthly_kwh FROM tot GROUP BY 1)
+y AS (SELECT CAST(year(month) AS INTEGER) AS year, sum(kwh::DECIMAL(38,9))::DOUBLE AS total_kwh, count(*) AS months,
+             sum(kwh::DECIMAL(38,9))::DOUBLE / count(*) AS mean_monthly_kwh FROM tot GROUP BY 1)
 SELECT y.*, CASE WHEN p.mean_monthly_kwh <> 0 THEN y.mean_monthly_kwh / p.mean_monthly_kwh - 1 END AS growth
 FROM y LEFT JOIN y p ON p.year = y.year - 1"""
 

@@ -64,24 +64,24 @@ def gap_report(cal: DataFrame) -> DataFrame:
     )
 
 
-MONTHLY_TOTALS_SQL = f"WITH {PANEL_CTE} SELECT month, sum(kwh) AS kwh FROM panel GROUP BY month"
+MONTHLY_TOTALS_SQL = f"WITH {PANEL_CTE} SELECT month, sum(kwh::DECIMAL(38,9))::DOUBLE AS kwh FROM panel GROUP BY month"
 
 METER_MONTHLY_SERIES_SQL = f"""WITH {PANEL_CTE}
-SELECT meter, month, sum(kwh) AS kwh, count(*) AS readings FROM panel WHERE meter IS NOT NULL GROUP BY ALL"""
+SELECT meter, month, sum(kwh::DECIMAL(38,9))::DOUBLE AS kwh, count(*) AS readings FROM panel WHERE meter IS NOT NULL GROUP BY ALL"""
 
 MONTHLY_TOTALS_BY_FEEDER_SQL = f"""WITH {PANEL_CTE}
-SELECT m.feeder_id, f.feeder_code, p.month, sum(p.kwh) AS kwh, count(DISTINCT p.meter) AS meters
+SELECT m.feeder_id, f.feeder_code, p.month, sum(p.kwh::DECIMAL(38,9))::DOUBLE AS kwh, count(DISTINCT p.meter) AS meters
 FROM panel p LEFT JOIN meters m ON p.meter = m.meter_no LEFT JOIN feeders f ON m.feeder_id = f.feeder_id
 GROUP BY ALL"""
 
 MONTHLY_TOTALS_BY_CLASS_SQL = f"""WITH {PANEL_CTE}
 SELECT coalesce(lower(regexp_replace(m.customer_class, '^\\s+|\\s+$', '', 'g')), 'unknown') AS customer_class,
-       p.month, sum(p.kwh) AS kwh, count(DISTINCT p.meter) AS meters
+       p.month, sum(p.kwh::DECIMAL(38,9))::DOUBLE AS kwh, count(DISTINCT p.meter) AS meters
 FROM panel p LEFT JOIN meters m ON p.meter = m.meter_no
 GROUP BY ALL"""
 
 MONTHLY_CALENDAR_CTE = PANEL_CTE + """,
-mms AS (SELECT meter, month, sum(kwh) AS kwh FROM panel WHERE meter IS NOT NULL GROUP BY ALL),
+mms AS (SELECT meter, month, sum(kwh::DECIMAL(38,9))::DOUBLE AS kwh FROM panel WHERE meter IS NOT NULL GROUP BY ALL),
 span AS (SELECT meter, min(month) AS a, max(month) AS b FROM mms GROUP BY meter),
 cal AS (
   SELECT s.meter, CAST(g.m AS DATE) AS month, x.kwh
