@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlens.operators import series as S
@@ -43,6 +43,22 @@ def reading_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gap_report(cal)
 
 
+def zero_consumption_streaks(spark: SparkSession, tables_dir: str, min_months: int = 3) -> DataFrame:
+    """Runs of three or more consecutive months at zero or below, per meter."""
+    return streaks(monthly_calendar(spark, tables_dir), min_months)
+
+
+def streaks(cal: DataFrame, min_months: int = 3) -> DataFrame:
+    """Maximal runs of consecutive calendar months with kwh <= 0 (a null month ends a run)."""
+    zero = cal.where(F.col("kwh").isNotNull() & (F.col("kwh") <= 0)).select("meter", "month")
+    idx = F.months_between("month", F.lit("2000-01-01").cast("date")).cast("int")
+    w = Window.partitionBy("meter").orderBy("month")
+    runs = zero.withColumn("_grp", idx - F.row_number().over(w)).groupBy("meter", "_grp").agg(
+        F.min("month").alias("first_month"), F.max("month").alias("last_month"), F.count(F.lit(1)).alias("months")
+    )
+    return runs.where(F.col("months") >= min_months).select("meter", "first_month", "last_month", "months")
+
+
 def gap_report(cal: DataFrame) -> DataFrame:
     """Missing-month count and longest run of missing months per meter with gaps.
 
@@ -51,8 +67,6 @@ def gap_report(cal: DataFrame) -> DataFrame:
     """
     missing = cal.where(F.col("kwh").isNull()).select("meter", "month")
     idx = F.months_between("month", F.lit("2000-01-01").cast("date")).cast("int")
-    from pyspark.sql import Window
-
     w = Window.partitionBy("meter").orderBy("month")
     runs = missing.withColumn("_grp", idx - F.row_number().over(w)).groupBy("meter", "_grp").agg(
         F.count(F.lit(1)).alias("_len")
@@ -103,3 +117,10 @@ SELECT c.meter, min(c.month) AS first_month, max(c.month) AS last_month,
        (SELECT max(len) FROM runs r WHERE r.meter = c.meter) AS longest_gap
 FROM cal c WHERE c.meter IN (SELECT meter FROM runs)
 GROUP BY c.meter"""
+
+ZERO_CONSUMPTION_STREAKS_SQL = f"""WITH {MONTHLY_CALENDAR_CTE},
+z AS (SELECT meter, month,
+             date_diff('month', DATE '2000-01-01', month) - row_number() OVER (PARTITION BY meter ORDER BY month) AS grp
+      FROM cal WHERE kwh IS NOT NULL AND kwh <= 0)
+SELECT meter, min(month) AS first_month, max(month) AS last_month, count(*) AS months
+FROM z GROUP BY meter, grp HAVING count(*) >= 3"""
