@@ -109,3 +109,33 @@ def detect(panel: DataFrame, focus_months: int | None = 6, hot_rows: int = HOT_R
     """Both rules over the panel; with ``focus_months`` only the recent months are kept."""
     flags = anomaly_flags(with_history(panel, FRAME_ROWS, hot_rows))
     return flags if focus_months is None else recent(flags, panel, focus_months)
+
+
+def flags_by_feeder(flags: DataFrame, meter_months: DataFrame, register: DataFrame, feeders: DataFrame) -> DataFrame:
+    """Flag counts per feeder, month and rule, with the share of the feeder's active meters flagged.
+
+    ``meter_months`` has one row per (meter, month) with panel rows and gives
+    the denominator: distinct meters of the feeder with a reading that month.
+    Meters missing from the register form the group with a null feeder.  Both
+    sides are reduced to (feeder, month[, rule]) before they meet, so the final
+    join is between two small tables.
+    """
+    feeder_of = register.select("meter", "feeder_id")
+    code = feeders.select("feeder_id", "feeder_code")
+    counted = (
+        flags.join(feeder_of, "meter", "left")
+        .groupBy("feeder_id", "month", "criterion")
+        .agg(F.count(F.lit(1)).alias("flags"), F.count_distinct("meter").alias("flagged_meters"))
+    )
+    active = (
+        meter_months.where(F.col("meter").isNotNull())
+        .join(feeder_of, "meter", "left")
+        .groupBy("feeder_id", "month")
+        .agg(F.count(F.lit(1)).alias("_active"))
+    )
+    a = active.withColumnRenamed("feeder_id", "_fid").withColumnRenamed("month", "_m")
+    joined = counted.join(a, F.col("feeder_id").eqNullSafe(F.col("_fid")) & (F.col("month") == F.col("_m")), "left")
+    return joined.join(code, "feeder_id", "left").select(
+        "feeder_id", "feeder_code", "month", "criterion", "flags", "flagged_meters",
+        (F.col("flagged_meters") / F.col("_active")).cast("double").alias("share"),
+    )

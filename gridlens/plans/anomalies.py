@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.operators import anomalies as A
+from gridlens.operators import series as S
 from gridlens.operators.history import HOT_ROWS, with_history
 from gridlens.plans.readings import PANEL_CTE, readings_panel
+from gridlens.sources.tables import table
 
 
 def _history(spark: SparkSession, tables_dir: str, hot_rows: int = HOT_ROWS) -> DataFrame:
@@ -43,6 +45,15 @@ def recent_meter_anomalies(spark: SparkSession, tables_dir: str, focus_months: i
     return A.detect(readings_panel(spark, tables_dir), focus_months=focus_months).orderBy("month", "meter")
 
 
+def anomalies_by_feeder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flags of both rules counted per feeder, month and rule, with the share of meters flagged."""
+    panel = readings_panel(spark, tables_dir)
+    return A.flags_by_feeder(
+        A.detect(panel, focus_months=None), S.meter_months(panel),
+        S.register(table(spark, tables_dir, "meters")), table(spark, tables_dir, "feeders"),
+    )
+
+
 # DuckDB statements of the same results.
 HISTORY_CTE = PANEL_CTE + r""",
 hist AS (
@@ -89,3 +100,22 @@ ANOMALY_UNION_SQL = f"WITH {HISTORY_CTE} SELECT * FROM flags"
 RECENT_METER_ANOMALIES_SQL = f"""WITH {HISTORY_CTE}
 SELECT * FROM flags WHERE month >= (SELECT max(month) FROM panel) - INTERVAL 5 MONTH
 ORDER BY month, meter"""
+
+ANOMALIES_BY_FEEDER_SQL = f"""WITH {HISTORY_CTE},
+fm AS (
+  SELECT f.*, m.feeder_id FROM flags f LEFT JOIN meters m ON f.meter = m.meter_no
+),
+counted AS (
+  SELECT feeder_id, month, criterion, count(*) AS flags, count(DISTINCT meter) AS flagged_meters
+  FROM fm GROUP BY feeder_id, month, criterion
+),
+active AS (
+  SELECT m.feeder_id, p.month, count(DISTINCT p.meter) AS n
+  FROM panel p LEFT JOIN meters m ON p.meter = m.meter_no
+  WHERE p.meter IS NOT NULL GROUP BY m.feeder_id, p.month
+)
+SELECT c.feeder_id, fd.feeder_code, c.month, c.criterion, c.flags, c.flagged_meters,
+       c.flagged_meters / a.n AS share
+FROM counted c
+LEFT JOIN active a ON c.feeder_id IS NOT DISTINCT FROM a.feeder_id AND c.month = a.month
+LEFT JOIN feeders fd ON c.feeder_id = fd.feeder_id"""
