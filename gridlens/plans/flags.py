@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from gridlens.functions.text import clean_label, parse_flag_date, strip_ws
 from gridlens.operators import anomalies as A
+from gridlens.operators import causes as C
 from gridlens.operators import report as R
+from gridlens.operators import series as S
+from gridlens.operators.panel import latest_deliveries
 from gridlens.plans.anomalies import HISTORY_CTE
-from gridlens.plans.readings import readings_panel
+from gridlens.plans.readings import readings, readings_panel
 from gridlens.sources.tables import table
 
 
@@ -98,6 +101,20 @@ def top_flagged_meters(spark: SparkSession, tables_dir: str, top: int = 20) -> D
     )
 
 
+def flag_cause_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each logged flag with its likely cause: tampering, reconnection, metering fault or reading error."""
+    f = unique_flags(spark, tables_dir).select(
+        "flag_id", strip_ws("meter_no").alias("meter"), F.trunc(parse_flag_date("mes_dt"), "month").alias("month"),
+        R.normalize_criterion(F.col("criterio")).alias("criterion"),
+    )
+    raw = readings(spark, tables_dir)
+    return C.classify(
+        f, S.register(table(spark, tables_dir, "meters")),
+        C.event_evidence(table(spark, tables_dir, "meter_events")),
+        C.reading_evidence(latest_deliveries(raw), S.meter_monthly_series(readings_panel(spark, tables_dir))),
+    )
+
+
 FLAG_CTE = r"""
 fl AS (
   SELECT *,
