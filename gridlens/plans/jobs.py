@@ -19,12 +19,13 @@ from gridlens.operators import panel as P
 from gridlens.operators import report as R
 from gridlens.operators import series as S
 from gridlens.session import work_dir
+from gridlens.sources.files import read_result_csv, write_result_csv
 from gridlens.sources.tables import table
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Header CSV folder, replacing earlier content of ``path``."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    write_result_csv(df, path)
 
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
@@ -50,7 +51,7 @@ def run_consumption_job(readings: DataFrame, out_dir: str, horizon: int = FC.HOR
     write_csv(kpis, f"{out}/kpis")
     recent = A.detect(panel, focus_months=focus_months).orderBy("month", "meter")
     write_csv(recent, f"{out}/anomalies")
-    return spark.read.option("header", True).schema(kpis.schema).csv(f"{out}/kpis")
+    return read_result_csv(spark, f"{out}/kpis", kpis.schema)
 
 
 def consumption_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -77,7 +78,7 @@ def run_anomaly_report_job(flags: DataFrame, out_dir: str, rules: list[str] | No
     write_csv(by_year, f"{out}/counts_by_year")
     write_csv(R.pivot_by_year(by_year, rules), f"{out}/pivot_by_year")
     write_csv(R.pivot_by_month(counts, rules), f"{out}/pivot_by_month")
-    return spark.read.option("header", True).schema(by_year.schema).csv(f"{out}/counts_by_year")
+    return read_result_csv(spark, f"{out}/counts_by_year", by_year.schema)
 
 
 def anomaly_report_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
