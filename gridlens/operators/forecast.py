@@ -143,6 +143,12 @@ def forecast_holt_winters(series: DataFrame, h: int = HORIZON, keys: list[str] |
     data = series if keys else series.withColumn("_one", F.lit(1))
     enough = data.groupBy(*group).agg(F.count("kwh").alias("_present")).where(F.col("_present") >= min_months)
     data = data.join(enough.select(*group), group, "left_semi").select(*group, "month", "kwh")
+    # The fit is CPU-bound while the series are small: spread the keys over
+    # every core with an explicit partition count, which adaptive execution
+    # does not coalesce, and which the grouped fit reuses without a shuffle.
+    spark = data.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    data = data.repartition(parts, *group)
     key_fields = [f for f in data.schema.fields if f.name in group]
     out_schema = T.StructType(key_fields + [T.StructField("month", T.DateType()),
                                             T.StructField("kwh", T.DoubleType()),

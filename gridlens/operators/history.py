@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlens.session import checkpoint_root
+
 HOT_ROWS = 20_000
 """Meters with more rows than this take the bucketed path."""
 
@@ -68,7 +70,11 @@ def with_history(panel: DataFrame, frame: int = 12, hot_rows: int = HOT_ROWS) ->
     ``frame`` is the array of kwh of the row and up to ``frame - 1`` rows before
     it, oldest first.  Rows with a null meter are left out.
     """
-    rows = panel.where(F.col("meter").isNotNull())
+    # The split reads the rows several times (meter sizes, both paths, the
+    # bucket tails); a checkpoint in the shared folder makes those reads scan
+    # one written copy instead of rebuilding the panel from raw deliveries.
+    checkpoint_root(panel.sparkSession)
+    rows = panel.where(F.col("meter").isNotNull()).checkpoint()
     hot = rows.groupBy("meter").count().where(F.col("count") > hot_rows).select("meter")
     cold_rows = rows.join(hot, "meter", "left_anti")
     hot_rows_df = rows.join(hot, "meter", "left_semi")

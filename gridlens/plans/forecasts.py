@@ -11,6 +11,7 @@ from gridlens.operators import forecast as FC
 from gridlens.operators import kpis as K
 from gridlens.operators import series as S
 from gridlens.plans.readings import PANEL_CTE, readings_panel
+from gridlens.session import checkpoint_root
 from gridlens.sources.tables import table
 
 
@@ -138,6 +139,17 @@ def seasonal_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seasonal(_totals(spark, tables_dir))
 
 
+def _settled(series: DataFrame) -> DataFrame:
+    """A per-key series checkpointed to the shared folder.
+
+    The forecast rule reads its series three times (month counts, the short
+    series, the fitted ones); the checkpoint, one row per key and month, keeps
+    those reads from rebuilding the series from the readings each time.
+    """
+    checkpoint_root(series.sparkSession)
+    return series.checkpoint()
+
+
 def _class_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.monthly_totals_by_class(readings_panel(spark, tables_dir), table(spark, tables_dir, "meters"))
 
@@ -151,25 +163,25 @@ def _feeder_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forecast_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twelve-month forecast for each customer class in parallel."""
-    return FC.forecast_auto(_class_series(spark, tables_dir).select("customer_class", "month", "kwh"),
+    return FC.forecast_auto(_settled(_class_series(spark, tables_dir).select("customer_class", "month", "kwh")),
                             keys=["customer_class"])
 
 
 def forecast_by_feeder(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twelve-month forecast for every feeder in parallel."""
-    return FC.forecast_auto(_feeder_series(spark, tables_dir).select("feeder_id", "month", "kwh"),
+    return FC.forecast_auto(_settled(_feeder_series(spark, tables_dir).select("feeder_id", "month", "kwh")),
                             keys=["feeder_id"])
 
 
 def forecast_by_meter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twelve-month forecast for every meter in parallel."""
     mms = S.meter_monthly_series(readings_panel(spark, tables_dir)).select("meter", "month", "kwh")
-    return FC.forecast_auto(mms, keys=["meter"])
+    return FC.forecast_auto(_settled(mms), keys=["meter"])
 
 
 def kpis_by_feeder(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six planning KPIs for every feeder at once."""
-    series = _feeder_series(spark, tables_dir).select("feeder_id", "month", "kwh")
+    series = _settled(_feeder_series(spark, tables_dir).select("feeder_id", "month", "kwh"))
     fc = FC.forecast_auto(series, keys=["feeder_id"])
     return K.kpi_table(FC.forecast_timeline(series, fc, ["feeder_id"]), ["feeder_id"])
 
