@@ -1,0 +1,172 @@
+"""Byte-pair encoding of many words at once.
+
+A tokenizer file with word ends (``</w>``) encodes every space-separated word
+on its own.  A batch of texts repeats most of its words, so each distinct piece
+is encoded once, all pieces of one length together as NumPy rows.  Whatever the
+fast path does not model exactly (other scripts, special tokens, very long
+words) is encoded by the ``tokenizers`` library itself, and the ids are the
+library's for every text.
+"""
+
+from __future__ import annotations
+
+import json
+import re
+from functools import lru_cache
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers import Tokenizer
+
+#: Words of printable Latin characters; lower-casing and NFC leave these context-free.
+_PLAIN = re.compile(r"[!-~¡-¬®-įı-ɏ]+")
+#: The tokenizer's own split of a word, for the characters above.
+_LETTER = r"[^\W\d_²³¹¼-¾]"
+_NUMBER = r"[0-9²³¹¼-¾]"
+_OTHER = r"(?:[^\w\s]|_)"
+_PIECE = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|{_LETTER}+|{_NUMBER}|{_OTHER}+|\n")
+MAX_SYMBOLS = 48  # longer pieces go to the library; they are few
+_NONE = np.int32(2**31 - 1)
+
+
+def _byte_symbols() -> dict[int, str]:
+    """The printable character that byte-level vocabularies use for each byte."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in set(shown)]
+    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
+class WordBpe:
+    """Ids of whole texts under a word-end BPE file, without added special tokens."""
+
+    def __init__(self, path: str):
+        self.library = Tokenizer.from_file(path)
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
+        model, vocab = spec["model"], spec["model"]["vocab"]
+        if model.get("end_of_word_suffix") != "</w>":
+            raise ValueError(f"{path}: a BPE vocabulary with word ends is needed")
+        self.special = [t["content"] for t in spec["added_tokens"]]
+        sym = _byte_symbols()
+        self.inner = np.array([vocab[sym[b]] for b in range(256)], dtype=np.int32)
+        self.final = np.array([vocab[sym[b] + "</w>"] for b in range(256)], dtype=np.int32)
+        pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+        key = np.array([vocab[a] << 17 | vocab[b] for a, b in pairs], dtype=np.int64)
+        self.made = np.array([vocab[a + b] for a, b in pairs] + [0], dtype=np.int32)
+        order = np.argsort(key)
+        self.keys, self.ranks = np.append(key[order], 2**62), np.append(order, 0).astype(np.int32)
+
+    def _rank(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        key = a.astype(np.int64) << 17 | b
+        at = np.searchsorted(self.keys, key)
+        return np.where(self.keys[at] == key, self.ranks[at], _NONE)
+
+    def _merge(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Apply the merges to pieces of equal length; returns the ids, left-aligned, and their counts."""
+        n = ids.shape[1]
+        out, count, rows = ids.copy(), np.full(len(ids), n), np.arange(len(ids))
+        rank = self._rank(ids[:, :-1], ids[:, 1:]) if n > 1 else None
+        while n > 1 and len(rows):
+            at = rank.argmin(axis=1)
+            best = rank[np.arange(len(rows)), at]
+            on = best != _NONE
+            if not on.all():
+                done = rows[~on]
+                out[done, :n], count[done] = ids[~on], n
+                rows, ids, rank, at, best = rows[on], ids[on], rank[on], at[on], best[on]
+            k, cols = np.arange(len(rows)), np.arange(n - 1)
+            ids = np.where(cols <= at[:, None], ids[:, :-1], ids[:, 1:])
+            ids[k, at] = self.made[best]
+            n -= 1
+            if n > 1:
+                rank = np.where(cols[:-1] < at[:, None], rank[:, :-1], rank[:, 1:])
+                left, right = np.flatnonzero(at > 0), np.flatnonzero(at < n - 1)
+                rank[left, at[left] - 1] = self._rank(ids[left, at[left] - 1], ids[left, at[left]])
+                rank[right, at[right]] = self._rank(ids[right, at[right]], ids[right, at[right] + 1])
+        out[rows, :n], count[rows] = ids, n
+        return out, count
+
+    def pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of distinct lower-case pieces, flat, and where each begins (one more entry than pieces)."""
+        raw = [p.encode() for p in pieces]
+        size = np.fromiter(map(len, raw), dtype=np.int64, count=len(raw))
+        data, begin = np.frombuffer(b"".join(raw), dtype=np.uint8), np.cumsum(size) - size
+        order = np.argsort(size, kind="stable")
+        cuts = np.flatnonzero(np.diff(size[order])) + 1
+        count, parts = np.zeros(len(raw), dtype=np.int64), []
+        for group in np.split(order, cuts) if len(order) else []:
+            n = int(size[group[0]])
+            if n > MAX_SYMBOLS:
+                for i in group:
+                    ids = np.array(self.library.encode(pieces[i], add_special_tokens=False).ids, dtype=np.int32)
+                    count[i] = len(ids)
+                    parts.append((np.array([i]), ids, np.array([len(ids)])))
+                continue
+            symbols = data[begin[group][:, None] + np.arange(n)]
+            ids = self.inner[symbols]
+            ids[:, -1] = self.final[symbols[:, -1]]
+            ids, many = self._merge(ids)
+            count[group] = many
+            parts.append((group, ids[np.arange(n) < many[:, None]], many))
+        start = np.concatenate([[0], np.cumsum(count)])
+        flat = np.empty(start[-1], dtype=np.int32)
+        for group, ids, many in parts:
+            flat[_spread(start[group], many)] = ids
+        return flat, start
+
+    def words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words without white space in them, flat, and where each begins."""
+        fast = [w if _PLAIN.fullmatch(w) and not ("<|" in w and any(s in w for s in self.special)) else "" for w in words]
+        found = _PIECE.findall("\n".join(fast).lower() + "\n")
+        index: dict[str, int] = {"\n": 0}
+        code = np.array([index.setdefault(p, len(index)) for p in found], dtype=np.int64)
+        flat, start = self.pieces(list(index)[1:])
+        start = np.concatenate([[0], start])  # the line end has no ids
+        many = np.diff(start)[code]
+        ends = np.cumsum(many)[code == 0]
+        ids = flat[_spread(start[code], many)]
+        slow = [i for i, w in enumerate(fast) if not w and words[i]]
+        if not slow:
+            return ids, np.concatenate([[0], ends])
+        count = np.diff(ends, prepend=0)
+        own = [np.array(e.ids, dtype=np.int32) for e in self.library.encode_batch([words[i] for i in slow], add_special_tokens=False)]
+        count[slow] = [len(x) for x in own]
+        start = np.concatenate([[0], np.cumsum(count)])
+        out, is_slow = np.empty(start[-1], dtype=np.int32), np.zeros(len(words), dtype=bool)
+        is_slow[slow] = True
+        out[_spread(start[:-1][~is_slow], count[~is_slow])] = ids
+        for i, x in zip(slow, own, strict=True):
+            out[start[i]:start[i + 1]] = x
+        return out, start
+
+
+def _spread(start: np.ndarray, many: np.ndarray) -> np.ndarray:
+    """start[0], start[0]+1, ... (many[0] of them), then the same for the next entry."""
+    ends = np.cumsum(many)
+    total = int(ends[-1]) if len(ends) else 0
+    return np.repeat(start - (ends - many), many) + np.arange(total)
+
+
+class TextBatch:
+    """The words of a column of texts with their ids: each distinct word is encoded once."""
+
+    def __init__(self, bpe: WordBpe, texts: pa.Array):
+        split = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
+        coded = pc.dictionary_encode(split.flatten())
+        self.codes = coded.indices.to_numpy(zero_copy_only=False)
+        self.word_at = split.offsets.to_numpy() - split.offsets[0].as_py()
+        self.flat, self.start = bpe.words(coded.dictionary.to_pylist())
+        self.many = np.diff(self.start)[self.codes]  # tokens of each word of the column
+        self.token_at = np.concatenate([[0], np.cumsum(self.many)])[self.word_at]
+
+    def ids(self, first: int, last: int) -> np.ndarray:
+        """Token ids of texts first to last-1, one after another."""
+        words = slice(self.word_at[first], self.word_at[last])
+        return self.flat[_spread(self.start[self.codes[words]], self.many[words])]
+
+
+@lru_cache(maxsize=2)
+def word_bpe(path: str) -> WordBpe:
+    """One tokenizer for each file and Python process."""
+    return WordBpe(path)
