@@ -1,0 +1 @@
+"""Operators for preparing large text corpora for language-model training."""
