@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,8 @@ from tokenizers import Tokenizer
 
 from gridlens.llm.texts import Words, map_batches
 
-KNOWN = 400_000  # words remembered in a Python process
+KNOWN = 600_000  # words remembered in a Python process
+_END = -1  # between the ids of words
 #: Words of printable Latin characters, which lower-casing and composing leave free of context.
 _PLAIN = re.compile(r"[!-~¡-¬®-įı-ɏ]+")
 #: The tokenizer's own split of such words: clitics, letters, single digits, other characters.
@@ -39,36 +41,38 @@ class WordTokenizer:
 
     def _forget(self) -> None:
         self.place: dict[str, int] = {}
+        self.pieces: dict[str, list[int]] = {"\n": [_END]}
         self.flat, self.starts = np.zeros(0, dtype=np.int32), np.zeros(1, dtype=np.int64)
 
-    def _encode(self, words: list[str]) -> list[list[int]]:
-        """Latin words by their pieces; all others, and those that may hold a special token, by the library as they are."""
-        plain = [w if _PLAIN.fullmatch(w) and "<|" not in w else "" for w in words]
-        found, out, ids = _PIECE.findall("\n".join([*plain, ""]).lower()), [], []
-        model = self.library.model
-        known = {p: [t.id for t in model.tokenize(p.encode().decode("latin-1").translate(_BYTES))] for p in set(found) - {"\n"}}
-        for p in found:
-            if p == "\n":
-                out.append(ids)
-                ids = []
-            else:
-                ids = ids + known[p]
-        rest = [i for i, p in enumerate(plain) if not p]
-        for i, e in zip(rest, self.library.encode_batch([words[i] for i in rest], add_special_tokens=False), strict=True):
-            out[i] = e.ids
-        return out
+    def _encode(self, plain: list[str]) -> np.ndarray:
+        """Ids of Latin words by their pieces, ``_END`` after each word."""
+        found, model = _PIECE.findall("\n".join([*plain, ""]).lower()), self.library.model
+        for p in set(found) - self.pieces.keys():
+            shown = p if p.isascii() else p.encode().decode("latin-1").translate(_BYTES)
+            self.pieces[p] = [t.id for t in model.tokenize(shown)]
+        return np.fromiter(chain.from_iterable(map(self.pieces.__getitem__, found)), dtype=np.int32)
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember new words; what is not plain Latin, or may hold a special token, the library encodes as it is."""
+        plain = [w for w in words if "<|" not in w and _PLAIN.fullmatch(w)]
+        rest = list(set(words).difference(plain))
+        ids = [self._encode(plain)]
+        for e in self.library.encode_batch(rest, add_special_tokens=False):
+            ids += [np.array([*e.ids, _END], dtype=np.int32)]
+        flat = np.concatenate(ids)
+        ends = np.flatnonzero(flat == _END)
+        self.place.update(zip([*plain, *rest], range(len(self.place), len(self.place) + len(words)), strict=True))
+        self.starts = np.concatenate([self.starts, self.starts[-1] + ends - np.arange(len(ends))])
+        self.flat = np.concatenate([self.flat, flat[flat != _END]])
 
     def places(self, words: list[str]) -> np.ndarray:
-        """For each word, the i for which flat[starts[i]:starts[i + 1]] holds its ids."""
+        """For each of some distinct words, the i for which flat[starts[i]:starts[i + 1]] holds its ids."""
         new = [w for w in words if w not in self.place]
         if len(new) + len(self.place) > KNOWN and self.place:
             self._forget()
             new = words
-        ids = self._encode(new)
-        self.place.update(zip(new, range(len(self.place), len(self.place) + len(new)), strict=True))
-        self.flat = np.concatenate([self.flat, np.fromiter((i for x in ids for i in x), dtype=np.int32)])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(x) for x in ids], dtype=np.int64)])
-        return np.fromiter((self.place[w] for w in words), dtype=np.int64, count=len(words))
+        self._learn(new)
+        return np.fromiter(map(self.place.__getitem__, words), dtype=np.int64, count=len(words))
 
 
 @lru_cache(maxsize=2)
