@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions.text import clean_label
-from gridlens.session import checkpoint_root
+from gridlens.operators.components import connected_components
 
 
 def typed_events(events: DataFrame, *types: str) -> DataFrame:
@@ -105,33 +105,14 @@ def readings_while_disconnected(panel: DataFrame, meters: DataFrame, events: Dat
     )
 
 
-def replacement_chains(events: DataFrame, meters: DataFrame, max_rounds: int = 64) -> DataFrame:
+def replacement_chains(events: DataFrame, meters: DataFrame) -> DataFrame:
     """Connected components of meter numbers linked by replacement events.
 
-    Label propagation over the link table: each round every number takes the
-    smallest label among itself and its neighbours, until nothing changes.
-    The loop runs on the driver but each round is a distributed join and
-    aggregation; lineage is cut with ``checkpoint`` every few rounds.
+    A chain's id is its smallest meter number; a meter that only replaces itself is a chain of one.
     """
     rep = typed_events(events, "replacement").where(F.col("detail.old_meter_no").isNotNull())
     links = rep.join(meters.select("meter_id", "meter_no"), "meter_id", "inner").select(
-        F.col("detail.old_meter_no").alias("a"), F.col("meter_no").alias("b")
-    ).where(F.col("a") != F.col("b"))
-    edges = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    spark = events.sparkSession
-    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    edges = edges.checkpoint()
-    nodes = links.select(F.col("a").alias("meter_no")).unionByName(links.select(F.col("b").alias("meter_no"))).distinct()
-    labels = nodes.select("meter_no", F.col("meter_no").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        nb = edges.join(labels.withColumnRenamed("meter_no", "b"), "b").select(F.col("a").alias("meter_no"), "label")
-        new = labels.unionByName(nb).groupBy("meter_no").agg(F.min("label").alias("label"))
-        new = new.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "meter_no").where(F.col("label") != F.col("_old"))
-        done = changed.limit(1).count() == 0
-        labels = new
-        if done:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("chain_size"))
-    return labels.join(sizes, "label").select("meter_no", F.col("label").alias("chain_id"), "chain_size")
+        F.col("detail.old_meter_no").alias("a"), F.col("meter_no").alias("b"))
+    chains = connected_components(links).select(F.col("node").alias("meter_no"), F.col("component").alias("chain_id"))
+    sizes = chains.groupBy("chain_id").agg(F.count(F.lit(1)).alias("chain_size"))
+    return chains.join(sizes, "chain_id").select("meter_no", "chain_id", "chain_size")

@@ -15,14 +15,7 @@ from gridlens.session import work_dir
 
 def readings_upsert(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Merge the reading batches in arrival order into a curated table keyed by reading_id."""
-    root = root or work_dir(spark, "curated")
-    return C.load_in_chunks(readings(spark, tables_dir), root).select(*P.PANEL_COLUMNS)
-
-
-def rewrite_months(panel: DataFrame, path: str, months: list) -> None:
-    """Overwrite only the given month partitions of a month-partitioned table with ``panel``'s rows."""
-    part = panel.where(F.col("month").isin(months))
-    part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
+    return C.load_in_chunks(readings(spark, tables_dir), root or work_dir(spark, "curated"))
 
 
 def readings_partitioned_write(spark: SparkSession, tables_dir: str, path: str | None = None,
@@ -33,37 +26,17 @@ def readings_partitioned_write(spark: SparkSession, tables_dir: str, path: str |
     """
     path = path or work_dir(spark, "panel-by-month")
     panel = P.readings_panel(readings(spark, tables_dir))
-    panel.write.mode("overwrite").partitionBy("month").parquet(path)
+    C.write_months(panel, path)
     if months is None:
-        months = [r["month"] for r in panel.select("month").distinct().orderBy(F.desc("month")).limit(2).collect()]
-    rewrite_months(P.readings_panel(readings(spark, tables_dir)), path, months)
-    return spark.read.parquet(path).select(*P.PANEL_COLUMNS)
-
-
-def refresh_flags(root: str, touched: DataFrame, version: int) -> str:
-    """Replace the flags of touched meters by their flags over the current table; returns the new version path."""
-    spark = touched.sparkSession
-    table = C.read_table(spark, root)
-    meters = touched.select("meter").where(F.col("meter").isNotNull()).distinct()
-    rows = table.join(meters, "meter", "left_semi").select(*P.PANEL_COLUMNS)
-    fresh = A.anomaly_flags(with_history(rows))
-    prev = f"{root}/flags/v={version - 1}"
-    out = f"{root}/flags/v={version}"
-    if version > 0:
-        kept = spark.read.parquet(prev).join(meters, "meter", "left_anti")
-        fresh = kept.unionByName(fresh)
-    fresh.write.mode("overwrite").parquet(out)
-    return out
+        months = [r["month"] for r in C.read_months(spark, path).select("month").distinct().orderBy(F.desc("month")).limit(2).collect()]
+    if months:
+        C.write_months(panel, path, months)
+    return C.read_months(spark, path).select(*P.PANEL_COLUMNS)
 
 
 def incremental_anomaly_refresh(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Keep the full-history flag table current batch by batch, recomputing only touched meters."""
     root = root or work_dir(spark, "curated-flags")
-    state = {"version": 0, "path": None}
-
-    def on_merged(chunk, touched):
-        state["path"] = refresh_flags(root, touched, state["version"])
-        state["version"] += 1
-
-    C.load_in_chunks(readings(spark, tables_dir), root, on_merged=on_merged)
-    return spark.read.parquet(state["path"]).select(*A.FLAG_COLUMNS)
+    flags = lambda: C.refresh(spark, root, "flags", "meter", lambda rows: A.anomaly_flags(with_history(rows)))
+    C.load_in_chunks(readings(spark, tables_dir), root, on_merged=flags)
+    return flags().select(*A.FLAG_COLUMNS)
