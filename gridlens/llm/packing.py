@@ -67,19 +67,20 @@ def worth(sizes: np.ndarray, plan: np.ndarray, capacity: int) -> float:
 def crossed(sizes: np.ndarray, one: np.ndarray, two: np.ndarray, capacity: int, random: np.random.Generator) -> np.ndarray:
     """``one`` with some of the best-filled bins of ``two`` put in whole.
 
-    Bins of ``one`` that share an item with them are taken apart, and their other items placed again by best fit.
+    Bins of ``one`` that share an item with them, and its two emptiest, are taken apart, and their other items placed again by best fit.
     """
     fill = fills(sizes, two)
-    best = np.argsort(-fill, kind="stable")[:max(1, int((fill > 0).sum()) // 2)]
-    put = np.isin(two, random.choice(best, max(1, len(best) // 10), replace=False))
-    apart = np.isin(one, np.unique(one[put]))
+    best = np.lexsort((random.random(len(fill)), -fill))[:max(1, int((fill > 0).sum()) // 2)]
+    put = np.isin(two, random.choice(best, random.integers(1, len(best) + 1), replace=False))
+    apart = np.isin(one, np.append(np.unique(one[put]), np.argsort(fills(sizes, one), kind="stable")[:2]))
     child = np.where(put, two + one.max() + 1, one)
     child[apart & ~put] = -1
     _, kept = np.unique(child[child >= 0], return_inverse=True)
     child[child >= 0] = kept
     fill = fills(sizes[child >= 0], kept)
     loose = np.flatnonzero(child < 0)
-    best_fit(sizes, loose[np.argsort(-sizes[loose], kind="stable")], child, dict(enumerate((capacity - fill).tolist())), capacity)
+    blur = random.uniform(1, 1 + random.random(), len(loose))
+    best_fit(sizes, loose[np.argsort(-sizes[loose] * blur, kind="stable")], child, dict(enumerate((capacity - fill).tolist())), capacity)
     return child
 
 
