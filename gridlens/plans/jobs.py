@@ -18,6 +18,7 @@ from gridlens.operators import kpis as K
 from gridlens.operators import panel as P
 from gridlens.operators import report as R
 from gridlens.operators import series as S
+from gridlens.operators.headers import any_panel
 from gridlens.session import work_dir
 from gridlens.sources.files import read_result_csv, write_result_csv
 from gridlens.sources.tables import table
@@ -38,12 +39,14 @@ def run_consumption_job(readings: DataFrame, out_dir: str, horizon: int = FC.HOR
     """Readings in; quarantine, KPI, timeline and recent-anomaly tables out; returns the KPI row.
 
     Output folders under ``out_dir``: ``quarantine`` (parquet), ``kpis``,
-    ``timeline`` and ``anomalies`` (header CSV).
+    ``timeline`` and ``anomalies`` (header CSV).  A plain table of readings under
+    other column names (see ``operators.headers``) has no quarantine.
     """
     spark = readings.sparkSession
     out = out_dir.rstrip("/")
-    P.quarantined_rows(readings).write.mode("overwrite").parquet(f"{out}/quarantine")
-    panel = write_parquet(P.readings_panel(readings), f"{out}/_panel")
+    if {"reading_id", "batch_id", "year", "month"} <= set(readings.columns):
+        P.quarantined_rows(readings).write.mode("overwrite").parquet(f"{out}/quarantine")
+    panel = write_parquet(any_panel(readings), f"{out}/_panel")
     totals = S.monthly_totals(panel)
     timeline = write_parquet(FC.forecast_timeline(totals, FC.forecast_auto(totals, horizon)), f"{out}/_timeline")
     write_csv(timeline.orderBy("month"), f"{out}/timeline")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.operators import panel as P
+from gridlens.session import stored
 from gridlens.sources.tables import table
 
 
@@ -18,8 +19,8 @@ def readings_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def readings_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Delivered rows whose billing period is missing or impossible, with the reason."""
-    return P.quarantined_rows(readings(spark, tables_dir))
+    """Delivered rows whose billing period is missing or impossible, with the reason, from the table they are written to."""
+    return stored(P.quarantined_rows(readings(spark, tables_dir)), "quarantine")
 
 
 # DuckDB statement of the panel, shared by the oracles of the queries built on it.
