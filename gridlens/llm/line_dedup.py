@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import defaultdict
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -14,84 +11,74 @@ from pyspark.sql import functions as F
 from gridlens.llm.texts import Lines, map_batches
 from gridlens.session import stored
 
-MIN_WORDS = 10  # shorter common blocks stay: such lines coincide by chance
+MIN_WORDS = 10  # shorter common passages stay: such lines coincide by chance
+SPACE = " \t\n\v\f\r"  # what parts words
 _LAST = 2**63 - 1  # where documents without an id are ordered
 
 
-def aligned(common: list[tuple[int, int]]) -> list[int]:
-    """Patience alignment: from (place in the later, place in the earlier) text, the longest part in the same order."""
-    tops: list[int] = []
-    piles: list[int] = []
-    below: list[int] = []
-    common = sorted(common)
-    for i, (_, there) in enumerate(common):
-        at = bisect_left(tops, there)
-        below.append(piles[at - 1] if at else -1)
-        tops[at:at + 1], piles[at:at + 1] = [there], [i]
-    out, i = [], piles[-1] if piles else -1
-    while i >= 0:
-        out.append(common[i][0])
-        i = below[i]
-    return out[::-1]
-
-
-def common_blocks(shared: list[dict], min_words: int) -> list[int]:
-    """Lines to delete: those aligned with an earlier document, in unbroken blocks of ``min_words`` words or more."""
-    by_doc: dict[tuple, list] = defaultdict(list)
-    for x in shared:
-        by_doc[x["first"]["doc"], x["first"]["digest"]].append((x["place"], x["first"]["place"]))
-    places = sorted({p for common in by_doc.values() for p in aligned(common)})
-    words, line = {x["place"]: x["words"] for x in shared}, {x["place"]: x["line"] for x in shared}
-    out, block = [], []
-    for p, after in zip(places, [*places[1:], -1], strict=True):
-        block.append(p)
-        if after != p + 1:
-            if sum(words[q] for q in block) >= min_words:
-                out += [line[q] for q in block]
-            block = []
-    return out
+def shortest_passages(words: np.ndarray, starts: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Runs (start, end) of adjacent lines with ``min_words`` words or more, the shortest from each line on and up to each line.
 
+    ``words`` counts those of each line, and text i has the lines from starts[i]
+    to starts[i + 1].  Every longer run is the union of the shortest ones in it.
+    """
+    total, line = np.concatenate([[0], np.cumsum(words)]), np.arange(len(words))
+    text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+    end = np.searchsorted(total, total[:-1] + min_words)
+    start = np.searchsorted(total, total[1:] - min_words, side="right") - 1
+    on, back = end <= starts[1:][text], start >= starts[:-1][text]
+    runs = np.concatenate([np.stack([line[on], end[on]], axis=1), np.stack([start[back], line[back] + 1], axis=1)])
+    runs = np.unique(runs, axis=0)
+    return runs[:, 0], runs[:, 1]
+
+
+def hashed_runs(lines: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each run of lines, from the hashes of its lines in their order."""
+    out = lines[start]
+    for k in range(1, int((end - start).max(initial=0))):
+        at = np.flatnonzero(start + k < end)
+        out[at] = (out[at] ^ (out[at] >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + lines[start[at] + k]
+    return out
 
-def line_table(docs: DataFrame) -> DataFrame:
-    """The lines with words of every text: document, place among them, line number, words and a hash.
 
-    The n-th occurrence of a line in its text has a hash of its own, so no hash comes twice in a text.
-    """
+def passage_table(docs: DataFrame, min_words: int) -> DataFrame:
+    """The shortest passages of every text: document, first and last place (exclusive) among its lines with words, and a hash."""
     def split(b: pa.RecordBatch) -> pa.RecordBatch:
         lines = Lines(b.column("text"))
         hashes = np.array([xxhash.xxh3_64_intdigest(x) for x in lines.distinct.to_pylist()], dtype=np.uint64)
         real = lines.words.count > 0
-        place = np.cumsum(real) - real
-        text = lines.text[real]
+        starts = np.concatenate([[0], np.cumsum(real)])[lines.starts]
+        start, end = shortest_passages(lines.words.count[real], starts, min_words)
+        text = lines.text[real][start]
+        own = (hashes[lines.codes] + lines.occurrence().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))[real]
         return pa.RecordBatch.from_pydict({
-            "doc": b.column("doc").take(text), "digest": b.column("digest").take(text),
-            "place": (place - place[lines.starts[lines.text]])[real].astype(np.int32) if real.any() else np.zeros(0, np.int32),
-            "line": (np.arange(len(real)) - lines.starts[lines.text])[real].astype(np.int32),
-            "words": lines.words.count[real].astype(np.int32),
-            "hash": (hashes[lines.codes] + lines.occurrence().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))[real].view(np.int64),
+            "doc": b.column("doc").take(pa.array(text)), "digest": b.column("digest").take(pa.array(text)),
+            "start": (start - starts[text]).astype(np.int32), "end": (end - starts[text]).astype(np.int32),
+            "hash": hashed_runs(own, start, end).view(np.int64),
         })
-    return map_batches(docs, split, "doc long, digest long, place int, line int, words int, hash long")
+    return map_batches(docs, split, "doc long, digest long, start int, end int, hash long")
 
 
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """For each document (doc, digest) with passages that an earlier document has: the numbers of their lines.
+def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """For each document (doc, digest) with passages that an earlier document has: their places among its lines with words.
 
-    Each line points to the first document that holds it, whether two documents
-    share it or a third of all, so there are never more pairs than lines.  The
-    lines a document shares with one earlier document are aligned in order.
+    Each of the shortest passages is looked up as a whole, so all its lines stand
+    together in one earlier document, wherever the passages around them come
+    from.  It points to its first holder only, whether two documents share it or
+    a third of all, so there are never more pairs than passages.
     """
-    lines = stored(line_table(docs), "lines")
-    shared = lines.groupBy("hash").agg(
-        F.min(F.struct("doc", "digest", "place")).alias("first"), F.max(F.struct("doc", "digest")).alias("last")
-    ).where("first.doc <> last.doc OR first.digest <> last.digest").drop("last")
-    later = lines.join(shared, "hash").where("doc <> first.doc OR digest <> first.digest")
-    by_doc = later.groupBy("doc", "digest").agg(F.collect_list(F.struct("place", "line", "words", "first")).alias("shared"))
+    passages = stored(passage_table(docs, min_words), "passages")
+    shared = passages.groupBy("hash").agg(F.min(F.struct("doc", "digest")).alias("first"), F.max(F.struct("doc", "digest")).alias("last"))
+    later = passages.join(shared.where("first <> last").drop("last"), "hash").where("doc <> first.doc OR digest <> first.digest")
+    return later.groupBy("doc", "digest").agg(F.collect_set(F.struct("start", "end")).alias("repeated"))
+
 
-    def find(b: pa.RecordBatch) -> pa.RecordBatch:
-        found = [common_blocks(x, min_words) for x in b.column("shared").to_pylist()]
-        return pa.RecordBatch.from_pydict({"doc": b.column("doc"), "digest": b.column("digest"),
-                                           "repeated": pa.array(found, pa.list_(pa.int32()))})
-    return map_batches(by_doc, find, "doc long, digest long, repeated array<int>").where("size(repeated) > 0")
+def without(text: str, passages: list[dict]) -> tuple[str, int]:
+    """What is left of a text without its ``passages``, and how many lines went."""
+    lines = text.split("\n")
+    real = [n for n, x in enumerate(lines) if x.strip(SPACE)]
+    gone = {real[place] for x in passages for place in range(x["start"], x["end"])}
+    return "\n".join(x for n, x in enumerate(lines) if n not in gone) if len(gone) < len(real) else "", len(gone)
 
 
 def line_dedup(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -104,17 +91,12 @@ def line_dedup(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
                         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("doc"), F.xxhash64("text").alias("digest"))
-    found = repeated_lines(keyed.select("doc", "digest", "row.text"), min_words)
+    found = repeated_passages(keyed.select("doc", "digest", "row.text"), min_words)
     joined = keyed.join(found, ["doc", "digest"], "left").select(F.col("row").alias("doc"), "repeated")
 
     def cut(b: pa.RecordBatch) -> pa.RecordBatch:
-        kept = b.column("doc").field("text").to_pylist()
-        gone = b.column("repeated").to_pylist()
-        for i, lines in enumerate(gone):
-            if lines:
-                drop = set(lines)
-                left = [x for n, x in enumerate(kept[i].split("\n")) if n not in drop]
-                kept[i] = "\n".join(left) if any(x.strip() for x in left) else ""
-        return pa.RecordBatch.from_arrays([b.column("doc"), pa.array(kept, pa.string()), pa.array([len(x or []) for x in gone], pa.int64())],
+        texts, repeated = b.column("doc").field("text").to_pylist(), b.column("repeated").to_pylist()
+        left = [without(t, x) if x else (t, 0) for t, x in zip(texts, repeated, strict=True)]
+        return pa.RecordBatch.from_arrays([b.column("doc"), pa.array([t for t, _ in left], pa.string()), pa.array([n for _, n in left], pa.int64())],
                                           names=["doc", "kept", "removed"])
     return map_batches(joined, cut, f"doc {docs.schema.simpleString()}, kept string, removed long")

@@ -192,10 +192,19 @@ def test_line_dedup_leaves_the_first_copy(spark, empty):
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("removed", F.lit("x"))
     got = {(r.doc.doc_id, r.doc.text): (r.kept, r.removed) for r in line_dedup.line_dedup(docs).collect()}
     assert [got[r] for r in rows] == [(rows[0][1], 0), ("", 6), ("other words\nlast words", 6), ("own start", 0), (None, 0), ("", 0), ("", 6), (passage, 6)]
-    assert line_dedup.aligned([(0, 5), (1, 0), (2, 1), (3, 9), (4, 2)]) == [1, 2, 4]
     assert line_dedup.line_dedup(empty).count() == 0
 
 
+def test_line_dedup_finds_every_passage_of_one_earlier_document(spark):
+    one, two = ("\n".join(f"{name} passage line {i} in words of its own" for i in range(3)) for name in ("first", "second"))
+    rows = [(1, f"{one}\n{two}"), (2, f"{two}\nnew\n{one}"), (3, f"{two}\n\nnew\n{one}"),  # crossing passages, then a copy of them
+            (4, "see also the notes\nalone"), (5, "back to the top\nalone too"), (6, "all rights are reserved\nand more"),
+            (7, "see also the notes\nback to the top\nall rights are reserved")]  # no earlier document has these lines together
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = {r.doc.doc_id: (r.kept, r.removed) for r in line_dedup.line_dedup(docs).collect()}
+    assert got == {i: (t, 0) for i, t in rows} | {2: ("new", 6), 3: ("", 7)}
+
+
 def test_quality_scores_on_held_out_labels(spark, empty):
     folder = sf_dir("sf0.01")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
