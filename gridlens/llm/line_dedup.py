@@ -50,11 +50,10 @@ def passage_table(docs: DataFrame, min_words: int) -> DataFrame:
         starts = np.concatenate([[0], np.cumsum(real)])[lines.starts]
         start, end = shortest_passages(lines.words.count[real], starts, min_words)
         text = lines.text[real][start]
-        own = (hashes[lines.codes] + lines.occurrence().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))[real]
         return pa.RecordBatch.from_pydict({
             "doc": b.column("doc").take(pa.array(text)), "digest": b.column("digest").take(pa.array(text)),
             "start": (start - starts[text]).astype(np.int32), "end": (end - starts[text]).astype(np.int32),
-            "hash": hashed_runs(own, start, end).view(np.int64),
+            "hash": hashed_runs(hashes[lines.codes[real]], start, end).view(np.int64),
         })
     return map_batches(docs, split, "doc long, digest long, start int, end int, hash long")
 

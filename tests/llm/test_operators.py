@@ -191,7 +191,7 @@ def test_line_dedup_leaves_the_first_copy(spark, empty):
     rows = [(1, f"own start\n{passage}\nown end"), (2, passage), (3, f"other words\n{passage}\nlast words"), (4, "own start"), (5, None), (5, ""), (None, passage), (6, f"{passage}\n{passage}")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("removed", F.lit("x"))
     got = {(r.doc.doc_id, r.doc.text): (r.kept, r.removed) for r in line_dedup.line_dedup(docs).collect()}
-    assert [got[r] for r in rows] == [(rows[0][1], 0), ("", 6), ("other words\nlast words", 6), ("own start", 0), (None, 0), ("", 0), ("", 6), (passage, 6)]
+    assert [got[r] for r in rows] == [(rows[0][1], 0), ("", 6), ("other words\nlast words", 6), ("own start", 0), (None, 0), ("", 0), ("", 6), ("", 12)]
     assert line_dedup.line_dedup(empty).count() == 0
 
 
@@ -205,6 +205,23 @@ def test_line_dedup_finds_every_passage_of_one_earlier_document(spark):
     assert got == {i: (t, 0) for i, t in rows} | {2: ("new", 6), 3: ("", 7)}
 
 
+def test_line_dedup_equals_comparing_all_runs_of_lines(spark):
+    r = random.Random(8)
+    texts = ["\n".join(r.choice(["a b c", "d e", "f", "", "g h i j k l m n o p q", "r s t u", "\u00a0"]) for _ in range(r.randint(0, 9))) for _ in range(120)]
+    own = [[x for x in t.split("\n") if WORD.search(x)] for t in texts]
+    runs = [{tuple(x[a:b]) for a in range(len(x)) for b in range(a + 1, len(x) + 1)} for x in own]
+    found = line_dedup.line_dedup(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)).collect()
+    for row in found:
+        i, gone = row.doc.doc_id, set()
+        for a in range(len(own[i])):
+            for b in range(a + 1, len(own[i]) + 1):
+                run = tuple(own[i][a:b])
+                if len(WORD.findall(" ".join(run))) >= 10 and any(run in x for x in runs[:i]):
+                    gone |= set(range(a, b))
+        assert row.removed == len(gone)
+        assert [x for x in row.kept.split("\n") if WORD.search(x)] == [x for n, x in enumerate(own[i]) if n not in gone]
+
+
 def test_quality_scores_on_held_out_labels(spark, empty):
     folder = sf_dir("sf0.01")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
