@@ -35,11 +35,11 @@ def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``fingerprint`` (as a signed long) of every row of ``docs`` (doc_id, text)."""
+    """``fingerprint`` (as a signed long) of every row of ``docs`` (key, text); the key may have any type."""
     def of(b: pa.RecordBatch) -> pa.RecordBatch:
         found = np.array([fingerprint(t, shingle) for t in b.column("text").to_pylist()], dtype=np.uint64)
-        return pa.RecordBatch.from_pydict({"doc_id": b.column("doc_id"), "fingerprint": found.view(np.int64)})
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), of, "doc_id long, fingerprint long")
+        return pa.RecordBatch.from_pydict({"key": b.column("key"), "fingerprint": found.view(np.int64)})
+    return map_batches(docs.select("key", "text"), of, f"key {docs.schema['key'].dataType.simpleString()}, fingerprint long")
 
 
 def gray_rank(code: Column) -> Column:
@@ -134,19 +134,41 @@ def near_links(codes: DataFrame, max_bits: int = MAX_BITS, blocks: int | None =
     return map_batches(met, link, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS, blocks: int | None = None) -> DataFrame:
-    """Every row of ``docs`` (doc_id, text) with its ``fingerprint`` (16 hex digits) and ``component_id``.
+def near_groups(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS, blocks: int | None = None) -> DataFrame:
+    """Every row of ``docs`` (key, text) as ``key``, ``fingerprint`` and ``first``, the smallest key of its group.
 
     Documents whose fingerprints differ in at most ``max_bits`` bits are linked,
-    and ``component_id`` is the smallest doc_id that a document reaches through
-    links, itself included.  Texts without words (null too) have fingerprint zero and
-    are linked like any other.  Repeated rows stay; a null doc_id never names a component unless alone.
+    and a group is what links connect.
     """
     marked = stored(fingerprints(docs, shingle), "fingerprints")
-    codes = stored(marked.groupBy(F.col("fingerprint").alias("code")).agg(F.min("doc_id").alias("low")), "codes")
+    codes = stored(marked.groupBy(F.col("fingerprint").alias("code")).agg(F.min("key").alias("low")), "codes")
     groups = connected_components(near_links(codes.select("code"), max_bits, blocks))
     named = codes.join(groups.withColumnRenamed("node", "code"), "code", "left").withColumn("component", F.coalesce("component", "code"))
-    lowest = named.groupBy("component").agg(F.min("low").alias("component_id"))
-    found = named.join(lowest, "component").select(F.col("code").alias("fingerprint"), "component_id")
-    return marked.join(found, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    lowest = named.groupBy("component").agg(F.min("low").alias("first"))
+    found = named.join(lowest, "component").select(F.col("code").alias("fingerprint"), "first")
+    return marked.join(found, "fingerprint").select("key", "fingerprint", "first")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS, blocks: int | None = None) -> DataFrame:
+    """Every row of ``docs`` (doc_id, text) with its ``fingerprint`` (16 hex digits) and ``component_id``.
+
+    ``component_id`` is the smallest doc_id of the document's group (``near_groups``),
+    itself included.  Texts without words (null too) have fingerprint zero and
+    are linked like any other.  Repeated rows stay; a null doc_id never names a component unless alone.
+    """
+    found = near_groups(docs.select(F.col("doc_id").cast("long").alias("key"), "text"), shingle, max_bits, blocks)
+    return found.select(F.col("key").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+                        F.col("first").alias("component_id"))
+
+
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """One row of ``docs`` (doc_id, text, ...) for each group of near-duplicates, the one with the smallest doc_id (null: the largest).
+
+    Rows are told apart by doc_id and text together, so documents without a
+    doc_id, or with one that another text has too, are judged by their own group.
+    """
+    number = F.col("doc_id").cast("long")
+    key = F.struct(number.isNull().alias("unnamed"), F.coalesce(number, F.lit(0)).alias("number"), F.xxhash64("text").alias("digest"))
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), key.alias("key"))
+    kept = near_groups(keyed.select("key", "row.text")).select(F.col("first").alias("key")).distinct()
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

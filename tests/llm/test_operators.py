@@ -62,6 +62,20 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert {r.doc_id: r.component_id for r in found if r.doc_id is not None} == group
 
 
+def test_one_of_each_group_stays_whatever_its_id(spark, docs, empty):
+    r = random.Random(3)
+    a, b, c, d, e = (" ".join(str(r.random()) for _ in range(40)) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, d), (7, d), (9, d), (None, d), (8, e), (5, e), (None, None)]
+    some = spark.createDataFrame(rows, "doc_id long, text string").withColumn("key", F.lit("x")).repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, some, "")
+    assert kept.dtypes == some.dtypes
+    assert sorted(map(str, kept.drop("key").collect())) == sorted(
+        str(x) for x in spark.createDataFrame([(None, a), (None, b), (7, c), (7, d), (5, e), (None, None)], "doc_id long, text string").collect())
+    groups = {x.fingerprint: x.component_id for x in simhash.near_duplicates(docs).collect()}
+    assert corpus_pipeline.keep_one_of_each_group(spark, docs, "").count() == len({k if v is None else v for k, v in groups.items()})
+    assert corpus_pipeline.keep_one_of_each_group(spark, empty, "").count() == 0
+
+
 def test_index_finds_every_close_pair_in_a_crowd(spark):
     r = np.random.default_rng(6)
     flips = [int(np.bitwise_or.reduce(np.uint64(1) << r.integers(0, 64, r.integers(0, 6)).astype(np.uint64), initial=np.uint64(0))) for _ in range(700)]
