@@ -11,11 +11,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm import crf
+from gridlens.llm import crf, pii_examples
 from gridlens.llm.texts import map_batches, sums
 
 KINDS = ("email", "ip", "card", "phone")
-TRAIN_DOCS = 1_000  # texts the chain model is fitted on, at most
 Span = tuple[int, int, int]  # place in KINDS, start, end (exclusive), in code points
 
 _HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -24,6 +23,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _CHUNK = re.compile(r"[A-Za-z0-9._%+@()-]+")
+_DATE = re.compile(r"(?:[0-9]{4}[.-][0-9]{1,2}[.-][0-9]{1,2}|[0-9]{1,2}[.-][0-9]{1,2}[.-][0-9]{4})")
+_LABELLED = re.compile(r"\[(" + "|".join(KINDS) + r") ([^]]+)\]")
 
 
 def luhn(digits: str) -> bool:
@@ -65,7 +66,9 @@ def _shape(chunk: str) -> list[bool]:
     numbers = len(parts) == 4 and all(_digits(p) == p != "" for p in parts)
     return ["@" in chunk, bool(re.search(r".@.+\..", chunk)), numbers, numbers and all(len(p) < 4 and int(p) < 256 for p in parts),
             13 <= len(d) <= 19 and luhn(d), 13 <= len(d) <= 19, 7 <= len(d) <= 12, len(d) <= 4, plain.startswith("+"), "(" in chunk,
-            "-" in plain, any(c.isalpha() for c in chunk)]
+            "-" in plain, any(c.isalpha() for c in chunk), 1 <= len(d) <= 2, len(d) == 3, len(d) == 4, 9 <= len(d) <= 12, plain.startswith("0"),
+            bool(re.search(r"[0-9]{3}[.-][0-9]{4}$", plain)), bool(_DATE.fullmatch(plain)),
+            bool(re.fullmatch("(?:19|20)[0-9]{2}", plain)), d.endswith("00"), bool(re.search("[^@]@[^@]", chunk))]
 
 
 def chunks(text: str) -> tuple[list[tuple[int, int]], list[int]]:
@@ -83,40 +86,47 @@ def shape_features(text: str, found: list[tuple[int, int]], runs: list[int]) ->
     return np.hstack([np.ones((len(found), 1)), own, before, after])
 
 
-def labelled_by_patterns(text: str, found: list[tuple[int, int]]) -> list[int]:
-    """The kind (from 1; 0: none) of the pattern span that each piece touches."""
-    spans = pattern_spans(text)
-    return [next((k + 1 for k, s, e in spans if s < b and a < e), 0) for a, b in found]
+def labelled(line: str) -> tuple[str, list[Span]]:
+    """The text of a labelled line, and the spans of its labels."""
+    text, spans, at = "", [], 0
+    for m in _LABELLED.finditer(line):
+        text += line[at:m.start()]
+        spans.append((KINDS.index(m[1]), len(text), len(text) + len(m[2])))
+        text, at = text + m[2], m.end()
+    return text + line[at:], spans
 
 
-def train_pii_model(docs: DataFrame, max_docs: int = TRAIN_DOCS) -> crf.Crf:
-    """The chain model, from up to ``max_docs`` texts with digits or @, chosen by a hash of doc_id and labelled by the patterns."""
-    some = docs.where(F.col("text").rlike("[0-9@]")).select("doc_id")
-    chosen = some.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
-    texts = [r[0] for r in docs.where(F.col("text").isNotNull()).join(F.broadcast(chosen), "doc_id").select("text").limit(max_docs).collect()]
+def train_pii_model(lines: list[str] = pii_examples.LINES) -> crf.Crf:
+    """The chain model, from labelled lines; each piece has the kind (from 1; 0: none) of the span it touches."""
     rows, labels, starts, n = [], [], [], 0
-    for text in sorted(texts):
+    for text, spans in map(labelled, lines):
         found, runs = chunks(text)
         rows.append(shape_features(text, found, runs))
-        labels += labelled_by_patterns(text, found)
+        labels += [next((k + 1 for k, s, e in spans if s < b and a < e), 0) for a, b in found]
         starts += [n + i for i in runs]
         n += len(found)
-    features = np.vstack(rows) if rows else np.zeros((0, 37))
-    return crf.train(features, np.array(labels, dtype=int), np.array([*starts, n]), len(KINDS) + 1)
+    return crf.train(np.vstack(rows), np.array(labels, dtype=int), np.array([*starts, n]), len(KINDS) + 1)
+
+
+def _plausible(kind: int, text: str) -> bool:
+    """Whether a card or phone number has as many digits as the patterns ask for, and a card its check digit."""
+    d = _digits(text)
+    return {"card": 13 <= len(d) <= 19 and luhn(d), "phone": 9 <= len(d) <= 15}.get(KINDS[kind], True)
 
 
 def _more(text: str, found: list[tuple[int, int]], runs: list[int], labels: list[int], base: list[Span]) -> list[Span]:
     """Spans that only the model sees: neighbouring pieces of one kind, unless they touch a pattern span."""
     out: list[list[int]] = []
+    first = set(runs)
     for i, ((a, b), label) in enumerate(zip(found, labels, strict=True)):
-        if label and out and i and i not in runs and labels[i - 1] == label and label > 2:
+        if label and out and i and i not in first and labels[i - 1] == label and label > 2:
             out[-1][2] = b
         elif label:
             out.append([label - 1, a, b])
     for x in out:
         while x[2] > x[1] and text[x[2] - 1] in "._%+-()":
             x[2] -= 1
-    return [(k, a, b) for k, a, b in out if b > a and not any(s < b and a < e for _, s, e in base)]
+    return [(k, a, b) for k, a, b in out if b > a and _plausible(k, text[a:b]) and not any(s < b and a < e for _, s, e in base)]
 
 
 def _told(spans: list[Span]) -> str:

@@ -63,8 +63,7 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document holds e-mail and network addresses, card and phone numbers."""
-    docs = table(spark, tables_dir, "documents")
-    return pii.find_pii(docs, pii.train_pii_model(docs))
+    return pii.find_pii(table(spark, tables_dir, "documents"), pii.train_pii_model())
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

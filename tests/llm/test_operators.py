@@ -113,11 +113,23 @@ def test_pattern_spans_equal_the_plain_patterns():
 
 def test_personal_data_keeps_pattern_spans_and_rows(docs, empty):
     some = docs.withColumn("text", F.concat(F.lit("write to ann@example.org or +1 (555) 010-9999 "), "text"))  # made up
-    model = pii.train_pii_model(some)
+    model = pii.train_pii_model()
     found = pii.find_pii(some, model).collect()
     assert len(found) == docs.count()
     assert all(("email:9:24" in r.spans) == (r.n_email > 0) and r.n_email == (r.doc_id != 48) for r in found)
-    assert pii.find_pii(empty, pii.train_pii_model(empty)).count() == 0
+    assert pii.find_pii(empty, model).count() == 0
+
+
+def test_personal_data_in_forms_the_patterns_miss(spark):
+    held_out = [  # all made up, none of them among the labelled lines
+        "please call [phone 555-123-4567] soon", "my number: [phone (555) 123-4567].", "or try [phone 646.555.0155] after 6", "ask [phone 720 555 0176] for it",
+        "Tel [phone 040 5550 7788] Hamburg", "portable [phone 07 55 50 11 22] le soir", "charged to [card 4012.8888.8888.1881] twice", "sent by [email admin@intranet] at 5",
+        "on 2022-07-19 we met 14 people", "born 23.08.1975 in room 101", "number 4012888888881882 is wrong", "in 2015 2016 2017 and 2018", "version 3.11.4 of 2023", "pages 311-325", "order 7654321 of 8"]
+    lines = [pii.labelled(x) for x in held_out]
+    assert not any(pii.pattern_spans(t) for t, _ in lines)
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(lines)], "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in pii.find_pii(docs, pii.train_pii_model()).collect()}
+    assert found == {i: ",".join(f"{pii.KINDS[k]}:{a}:{b}" for k, a, b in spans) for i, (_, spans) in enumerate(lines)}
 
 
 def test_quality_rules_count_and_reject(docs, empty):
