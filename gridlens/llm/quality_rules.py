@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm import crf
+from gridlens.llm import crf, line_examples
 from gridlens.llm.texts import Lines, map_batches
 
 MIN_WORDS = 10  # shorter documents are rejected
@@ -39,14 +39,21 @@ def train_line_model(labelled: DataFrame, max_docs: int = TRAIN_DOCS) -> crf.Crf
     """A chain model of content and boilerplate lines from documents marked good (1) or bad (0).
 
     ``labelled``: doc_id, text, quality.  Every line takes the mark of its
-    document.  At most ``max_docs`` documents are used, chosen by a hash of
+    document and stands for itself, as such marks never show a change from one to
+    the other.  How lines follow each other is learned from documents with labelled
+    lines, repeated until they have about as many lines as the rest.  At most ``max_docs`` documents are used, chosen by a hash of
     doc_id; rows without a mark are left out.
     """
     rows = (labelled.where("quality IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(max_docs)
             .select("text", F.col("quality").cast("long").alias("quality")).toArrow())
     lines = Lines(rows["text"].combine_chunks())
     marks = np.where(rows["quality"].to_numpy() == 1, CONTENT, BOILERPLATE)
-    return crf.train(line_features(lines), marks[lines.text], lines.starts, 2)
+    mixed = Lines(pa.array(["\n".join(x[2:] for x in d) for d in line_examples.DOCUMENTS]))
+    each = np.array([CONTENT if x[0] == "C" else BOILERPLATE for d in line_examples.DOCUMENTS for x in d])
+    times = max(1, len(lines.text) // len(each))
+    features = np.concatenate([line_features(lines), np.tile(line_features(mixed), (times, 1))])
+    starts = np.concatenate([np.arange(len(lines.text) + 1), *(len(lines.text) + i * len(each) + mixed.starts[1:] for i in range(times))])
+    return crf.train(features, np.concatenate([marks[lines.text], np.tile(each, times)]), starts, 2)
 
 
 def quality_rules(docs: DataFrame, model: crf.Crf, carry: bool = False) -> DataFrame:

@@ -149,6 +149,18 @@ def test_quality_rules_count_and_reject(docs, empty):
     assert quality_rules.quality_rules(empty, untrained).count() == 0
 
 
+def test_content_share_of_a_text_that_is_half_boilerplate(spark):
+    folder = sf_dir("sf0.01")
+    model = queries.line_model(spark, spark.read.parquet(os.path.join(folder, "documents.parquet")), folder)
+    prose = "The old mill by the road was sold last spring to a couple from the coast who want to bake bread."
+    button = "SIGN UP!! FREE!! TODAY!! ONLY!! HERE!! NOW!! GO!! " * 3
+    texts = [f"{prose}\n{prose[4:]}\n{button}", f"{button}\n{prose}\n{prose[8:]}", f"{prose}\n{button}\n{prose[4:]}", f"{prose}\n{prose[4:]}", button]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.content_share for r in quality_rules.quality_rules(docs, model).collect()}
+    want = {i: sum(len(x.split()) for x in t.split("\n") if "!!" not in x) / len(t.split()) for i, t in enumerate(texts)}
+    assert found == pytest.approx(want)
+
+
 def test_mix_meets_its_targets(spark, empty):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), (F.col("id") % 50).cast("int")).alias("text"),
                                     F.when(F.col("id") % 40 == 0, "a").when(F.col("id") % 3 == 0, "b").when(F.col("id") % 3 == 1, "c").alias("source"), F.lit(1).alias("size"))
