@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridlens.session import stored
+
 RANK_BUCKETS = 256
 QUANTILE_ACCURACY = 10_000
 
@@ -45,3 +47,26 @@ def bernoulli_sample(df: DataFrame, key: str, fraction: float, seed: int) -> Dat
     """
     u = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 53)).cast("double") / float(1 << 53)
     return df.where(u < fraction)
+
+
+def numbered(df: DataFrame, order: list[Column | str], groups: list[str] | None = None) -> DataFrame:
+    """``df`` with ``place``, the gapless number from 0 of each row within its group, and ``places``, the group's rows.
+
+    Rows are sorted into ranges over many tasks.  A row's number is its place in
+    its range plus the group's rows in earlier ranges, so only one figure for each
+    range and group ever meets in a window.  ``order`` should tell rows apart, as
+    equal ones share a range.  Null is a group of its own.
+    """
+    groups = groups or []
+    keys = [*groups, *order]
+    ranges = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    ranges = stored(ranges.select("*", F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_row")), "ranges")
+    sizes = ranges.groupBy("_range", *groups).agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    every = Window.partitionBy(*groups)
+    before = F.coalesce(F.sum("_rows").over(every.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    shifts = sizes.select(F.col("_range").alias("_same"), *[F.col(g).alias(f"_same_{g}") for g in groups],
+                          (before - F.col("_first")).alias("_shift"), F.sum("_rows").over(every).alias("places"))
+    same = F.col("_range") == F.col("_same")
+    for g in groups:
+        same &= F.col(g).eqNullSafe(F.col(f"_same_{g}"))
+    return ranges.join(shifts, same).select(*df.columns, (F.col("_row") + F.col("_shift")).alias("place"), "places")
