@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm import language, line_dedup, mixing, packing, pii, quality_model, quality_rules, simhash, sketch, tokens
+from gridlens.llm import (collocations, language, line_dedup, merkle, mixing, packing, pii, quality_model, quality_rules, simhash, sketch,
+                          tokens, url_filter)
 from gridlens.session import stored
 from gridlens.sources.tables import table
 
@@ -84,3 +86,30 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def version_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of each document and of an edited version, with their likeness."""
     return sketch.fingerprint_versions(table(spark, tables_dir, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's digests in the manifest, and whether its proof still leads to the root.
+
+    To show what a proof is good for, a third of the documents (by a checksum of
+    doc_id) are checked with A-Z in lower case, as if someone had changed them.
+    """
+    docs = table(spark, tables_dir, "documents")
+    values = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    small = merkle.leaf(*values, F.translate("text", string.ascii_uppercase, string.ascii_lowercase))
+    leaves = docs.select("doc_id", "lang", merkle.leaf(*values, F.col("text")).alias("leaf"), F.when(changed, small).alias("changed"))
+    proved = merkle.manifest(leaves, "lang", "doc_id", F.col("leaf"))
+    return proved.select("row.doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings().cast("binary"), 256).alias("proof_sha256"),
+                         merkle.folded(F.coalesce("row.changed", "leaf")).alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which filter rule decides on each web page's URL, and whether the page is blocked."""
+    rules = spark.createDataFrame(url_filter.RULES, "verdict string, host string, path string")
+    return url_filter.judge(table(spark, tables_dir, "pages"), rules)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words occur together most tightly."""
+    return collocations.collocations(table(spark, tables_dir, "documents"))

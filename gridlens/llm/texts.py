@@ -17,15 +17,24 @@ from pyspark.sql import functions as F
 
 from gridlens.session import stored
 
-ROWS = 2_000  # texts handled at once: bounds the memory of a task
+ROWS, BYTES = 2_000, 16_000_000  # of texts handled at once, or a single longer one: bounds the memory of a task
 
 
-def map_batches(df: DataFrame, f: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+def parts(b: pa.RecordBatch, most_bytes: int = BYTES) -> Iterator[pa.RecordBatch]:
+    """``b`` in pieces of at most ``ROWS`` rows and ``most_bytes``; a single larger row is a piece of its own."""
+    if b.num_rows > 1 and (b.num_rows > ROWS or b.nbytes > most_bytes):
+        half = b.num_rows // 2
+        yield from parts(b.slice(0, half), most_bytes)
+        yield from parts(b.slice(half), most_bytes)
+    elif b.num_rows:
+        yield b
+
+
+def map_batches(df: DataFrame, f: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, most_bytes: int = BYTES) -> DataFrame:
     """``f`` over the rows of ``df`` in small batches."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for at in range(0, b.num_rows, ROWS):
-                yield f(b.slice(at, ROWS))
+            yield from map(f, parts(b, most_bytes))
     return df.mapInArrow(run, schema)
 
 
