@@ -5,9 +5,11 @@ from __future__ import annotations
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,6 @@ CAPACITY = 4096  # tokens in a sequence
 END = 1  # token id after each document
 SHARD = 4096  # pieces that are packed together
 ISLANDS, EPOCHS = 2, 2
-FULL = 0.995  # sequences filled less are packed again with those of other shards
 
 
 def token_pieces(docs: DataFrame, path: str, capacity: int = CAPACITY, end: int = END) -> DataFrame:
@@ -29,14 +30,16 @@ def token_pieces(docs: DataFrame, path: str, capacity: int = CAPACITY, end: int
     ids_crc32 (of its ids as little-endian unsigned 32-bit numbers).  A null or empty text is the end token alone.
     """
     def cut(b: pa.RecordBatch) -> pa.RecordBatch:
-        tokens, rows = Tokens(b.column("text"), path), []
-        for i, doc_id in enumerate(b.column("doc_id").to_pylist()):
-            ids = np.append(tokens.ids(i), end).astype("<u4")
-            rows += [(doc_id, n, a, len(x := ids[a:a + capacity]), zlib.crc32(x.tobytes())) for n, a in enumerate(range(0, len(ids), capacity))]
-        columns = zip(*rows, strict=True) if rows else [[]] * 5
-        types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                                          names=["doc_id", "piece", "start", "length", "ids_crc32"])
+        ids, starts = Tokens(b.column("text"), path).ids(end)
+        many = -(-np.diff(starts) // capacity)  # pieces of each text
+        text = np.repeat(np.arange(len(many)), many)
+        piece = np.arange(len(text)) - np.repeat(np.cumsum(many) - many, many)
+        first = starts[text] + piece * capacity
+        last = np.minimum(first + capacity, starts[text + 1])
+        held = memoryview(ids.astype("<u4")).cast("B")
+        return pa.RecordBatch.from_pydict({
+            "doc_id": b.column("doc_id").take(pa.array(text)), "piece": piece.astype(np.int32), "start": piece * capacity, "length": last - first,
+            "ids_crc32": pa.array([zlib.crc32(held[4 * x:4 * y]) for x, y in zip(first.tolist(), last.tolist(), strict=True)], pa.int64())})
     return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), cut,
                        "doc_id long, piece int, start long, length long, ids_crc32 long")
 
@@ -105,19 +108,37 @@ def evolve(sizes: np.ndarray, elites: list[np.ndarray], capacity: int, seed: int
     return min(zip((int(p.max()) for p in group), (-r for r in rank), range(len(group)), group, strict=True))[3]
 
 
-def _shards(pieces: DataFrame, count: int) -> DataFrame:
-    """``pieces`` dealt evenly into ``count`` rows with their pieces as a list."""
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches) if (batches := [b for b in batches if b.num_rows]) else None
-        if rows is not None:
-            items = rows.combine_chunks().to_struct_array().combine_chunks()
-            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(items)], pa.int32()), items)], names=["items"])
-    return pieces.repartition(count).mapInArrow(gather, f"items array<{pieces.schema.simpleString()}>").withColumn("shard", F.spark_partition_id())
-
+def _shards(pieces: DataFrame, tasks: int, capacity: int) -> DataFrame:
+    """``pieces`` dealt evenly into rows of up to ``SHARD`` pieces, each with a best-fit ``plan`` (the bin of every piece).
 
-def _packed(shards: DataFrame, count: int, capacity: int) -> DataFrame:
-    """Each shard with ``plan``, the bin of every piece: islands evolve apart and pass their best on after each epoch."""
-    found = shards.select("shard", F.col("items.length").alias("sizes"), F.array().cast("array<array<int>>").alias("elites"))
+    ``fewest`` tells whether no plan can have fewer bins.
+    """
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, number = [], TaskContext.get().partitionId() << 24
+
+        def shard() -> pa.RecordBatch:
+            items = pa.Table.from_batches(held).combine_chunks().to_struct_array().combine_chunks()
+            sizes, plan = items.field("length").to_numpy(), np.full(len(items), -1)
+            best_fit(sizes, np.argsort(-sizes, kind="stable"), plan, {}, capacity)
+            one = pa.array([0, len(items)], pa.int32())
+            return pa.RecordBatch.from_arrays([pa.array([number]), pa.ListArray.from_arrays(one, items), pa.ListArray.from_arrays(one, pa.array(plan.astype(np.int32))),
+                                               pa.array([plan.max() < -(-int(sizes.sum()) // capacity)])], names=["shard", "items", "plan", "fewest"])
+        for b in batches:
+            while b.num_rows:
+                room = SHARD - sum(x.num_rows for x in held)
+                held.append(b.slice(0, room))
+                b = b.slice(room)
+                if held[-1].num_rows == room:
+                    yield shard()
+                    held, number = [], number + 1
+        if held:
+            yield shard()
+    return pieces.repartition(tasks).mapInArrow(gather, f"shard long, items array<{pieces.schema.simpleString()}>, plan array<int>, fewest boolean")
+
+
+def _evolved(shards: DataFrame, capacity: int) -> DataFrame:
+    """``shards`` with better plans: islands evolve apart and pass their best on after each epoch."""
+    found = shards.select("shard", F.col("items.length").alias("sizes"), F.array("plan").alias("elites"))
     for epoch in range(EPOCHS):
         def live(b: pa.RecordBatch, epoch: int = epoch) -> pa.RecordBatch:
             plans = [evolve(np.array(s), [np.array(e) for e in elites], capacity, epoch * ISLANDS + island)
@@ -125,24 +146,28 @@ def _packed(shards: DataFrame, count: int, capacity: int) -> DataFrame:
             return pa.RecordBatch.from_arrays([b.column("shard"), b.column("sizes"), pa.array([p.tolist() for p in plans], pa.list_(pa.int32()))],
                                               names=["shard", "sizes", "elite"])
         islands = found.select("*", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).alias("island"))
-        lived = map_batches(islands.repartition(min(count * ISLANDS, 1000), "shard", "island"), live, "shard int, sizes array<long>, elite array<int>")
+        lived = map_batches(islands.repartition("shard", "island"), live, "shard long, sizes array<long>, elite array<int>")
         found = lived.groupBy("shard").agg(F.first("sizes").alias("sizes"), F.array_sort(F.collect_list("elite")).alias("elites"))
     best = F.array_min(F.transform("elites", lambda p: F.struct(F.array_max(p).alias("bins"), p.alias("plan"))))["plan"]
-    return shards.join(found.select("shard", best.alias("plan")), "shard")
+    return shards.drop("plan").join(found.select("shard", best.alias("plan")), "shard").select(*shards.columns)
 
 
-def _placer(names: list[str], level: int):
-    """Turns packed shards back into pieces, each with its sequence, its offset there and the sequence's fill."""
+def _placer(names: list[str], level: int, capacity: int):
+    """Turns packed shards back into pieces, each with its sequence, its offset there and whether the sequence is ``loose``.
+
+    Loose are the emptiest quarter of a shard's sequences, unless they are full.
+    """
     def place(b: pa.RecordBatch) -> pa.RecordBatch:
         out = []
         for shard, items, plan in zip(b.column("shard").to_pylist(), b.column("items"), b.column("plan"), strict=True):
             sizes, plan = items.values.field("length").to_numpy(), plan.values.to_numpy()
             order = np.argsort(plan, kind="stable")
             bins, ends, fill = plan[order], np.cumsum(sizes[order]), fills(sizes, plan)
-            starts = ends - sizes[order]
-            columns = [*items.values.take(pa.array(order)).flatten(), pa.array((level << 56) + (shard << 16) + bins.astype(np.int64)),
-                       pa.array(starts - starts[np.searchsorted(bins, bins)]), pa.array(fill[bins])]
-            out.append(pa.RecordBatch.from_arrays(columns, names=[*names, "sequence_id", "offset", "fill"]))
+            starts, loose = ends - sizes[order], fill < capacity
+            loose[np.argsort(fill, kind="stable")[max(len(fill) // 4, 1):]] = False
+            columns = [*items.values.take(pa.array(order)).flatten(), pa.array((level << 56) + (shard << 12) + bins.astype(np.int64)),
+                       pa.array(starts - starts[np.searchsorted(bins, bins)]), pa.array(loose[bins])]
+            out.append(pa.RecordBatch.from_arrays(columns, names=[*names, "sequence_id", "offset", "loose"]))
         return pa.concat_batches(out)
     return place
 
@@ -150,29 +175,24 @@ def _placer(names: list[str], level: int):
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """``pieces`` (length, ...; none longer than ``capacity``) with sequence_id and offset, gapless from 0.
 
-    Pieces are dealt into shards, and a grouping genetic algorithm packs each.
-    Sequences that are not full are then taken apart and packed with those of other
-    shards, until one shard is left or nothing more is gained.  Repeated rows are separate pieces.
+    Pieces are dealt into shards.  Where best fit leaves more sequences than the
+    tokens need, a grouping genetic algorithm looks for a better plan.  The emptiest
+    sequences of each shard are then taken apart and packed with those of other
+    shards, until one shard is left.  Repeated rows are separate pieces.
     """
     pieces = stored(pieces, "pieces")
     whole = pieces.where(F.col("length") >= capacity).select("*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    done, rest, n, level = [whole], pieces.where(F.col("length") < capacity), None, 0
-    while True:
-        before, n = n, rest.count()
-        count = -(-n // SHARD)
-        if not n:
-            break
-        shards = stored(_shards(rest, count), "shards")
-
-        schema = ", ".join(f"`{c}` {t}" for c, t in pieces.dtypes)
-        placed = stored(map_batches(_packed(shards, count, capacity), _placer(pieces.columns, level), f"{schema}, sequence_id long, offset long, fill long"), "packed")
-        if count == 1 or (before and n > before / 2):
-            done.append(placed.drop("fill"))
+    done, rest, level = [whole], pieces.where(F.col("length") < capacity), 0
+    most, before = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")), None
+    schema = ", ".join(f"`{c}` {t}" for c, t in pieces.dtypes)
+    while n := rest.count():
+        shards = stored(_shards(rest, min(-(-n // SHARD), most), capacity), "shards")
+        if shards.where("NOT fewest").head(1):
+            shards = shards.where("fewest").unionByName(_evolved(shards.where("NOT fewest"), capacity))
+        placed = stored(map_batches(shards, _placer(pieces.columns, level, capacity), f"{schema}, sequence_id long, offset long, loose boolean"), "packed")
+        if n <= SHARD or n == before:
+            done.append(placed.drop("loose"))
             break
-        full = F.col("fill") >= FULL * capacity
-        done.append(placed.where(full).drop("fill"))
-        rest, level = placed.where(~full).select(*pieces.columns), level + 1
-    out = done[0]
-    for part in done[1:]:
-        out = out.unionByName(part)
-    return out
+        done.append(placed.where("NOT loose").drop("loose"))
+        rest, level, before = placed.where("loose").select(*pieces.columns), level + 1, n
+    return reduce(DataFrame.unionByName, done)

@@ -1,14 +1,13 @@
 """Token ids and token counts of whole texts under a public word-end BPE vocabulary.
 
-Such a tokenizer encodes every space-separated word on its own, so each distinct
-word is encoded once and remembered.
+Such a tokenizer encodes every space-separated word on its own, piece by piece, so
+each distinct piece is encoded once and remembered.
 """
 
 from __future__ import annotations
 
-import re
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -17,21 +16,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gridlens.llm.texts import Words, map_batches
+from gridlens.llm.texts import Words, map_batches, sums
 
-KNOWN = 600_000  # words remembered in a Python process
-_END = -1  # between the ids of words
+KNOWN = 600_000  # pieces of words remembered in a Python process
 #: Words of printable Latin characters, which lower-casing and composing leave free of context.
-_PLAIN = re.compile(r"[!-~¡-¬®-įı-ɏ]+")
-#: The tokenizer's own split of such words: clitics, letters, single digits, other characters.
-_PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_²³¹¼-¾]+|[0-9²³¹¼-¾]|(?:[^\w\s]|_)+|\n")
+_PLAIN = "^[!-&(-~¡-¬®-įı-ɏ]+$"
+#: The tokenizer's own split of such words: letters, single digits, other characters.
+_PIECE = r"\p{L}+|\p{N}|[^\p{L}\p{N}]+"
 _SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
 #: Byte-level vocabularies write each byte as a character: printable ones as they are, the others from 256 on.
 _BYTES = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_SHOWN)))}
 
 
+def stretches(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places starts[i], starts[i] + 1, ... of each stretch in a row."""
+    before = np.cumsum(sizes) - sizes
+    return np.repeat(starts - before, sizes) + np.arange(sizes.sum())
+
+
+def _plain(words: pa.Array) -> pa.Array:
+    return pc.and_not(pc.match_substring_regex(words, _PLAIN), pc.match_substring(words, "<|"))
+
+
 class WordTokenizer:
-    """Ids of words, equal to those that the ``tokenizers`` library gives for the whole text."""
+    """Ids of words, equal to those that the ``tokenizers`` library gives for the whole text.
+
+    A plain word is the row of its pieces in lower case, and each distinct piece is
+    encoded once; the library encodes other words, which may hold a special token, as they are.
+    """
 
     def __init__(self, path: str):
         self.library = Tokenizer.from_file(path)
@@ -41,38 +53,40 @@ class WordTokenizer:
 
     def _forget(self) -> None:
         self.place: dict[str, int] = {}
-        self.pieces: dict[str, list[int]] = {"\n": [_END]}
         self.flat, self.starts = np.zeros(0, dtype=np.int32), np.zeros(1, dtype=np.int64)
 
-    def _encode(self, plain: list[str]) -> np.ndarray:
-        """Ids of Latin words by their pieces, ``_END`` after each word."""
-        found, model = _PIECE.findall("\n".join([*plain, ""]).lower()), self.library.model
-        for p in set(found) - self.pieces.keys():
-            shown = p if p.isascii() else p.encode().decode("latin-1").translate(_BYTES)
-            self.pieces[p] = [t.id for t in model.tokenize(shown)]
-        return np.fromiter(chain.from_iterable(map(self.pieces.__getitem__, found)), dtype=np.int32)
-
-    def _learn(self, words: list[str]) -> None:
-        """Remember new words; what is not plain Latin, or may hold a special token, the library encodes as it is."""
-        plain = [w for w in words if "<|" not in w and _PLAIN.fullmatch(w)]
-        rest = list(set(words).difference(plain))
-        ids = [self._encode(plain)]
-        for e in self.library.encode_batch(rest, add_special_tokens=False):
-            ids += [np.array([*e.ids, _END], dtype=np.int32)]
-        flat = np.concatenate(ids)
-        ends = np.flatnonzero(flat == _END)
-        self.place.update(zip([*plain, *rest], range(len(self.place), len(self.place) + len(words)), strict=True))
-        self.starts = np.concatenate([self.starts, self.starts[-1] + ends - np.arange(len(ends))])
-        self.flat = np.concatenate([self.flat, flat[flat != _END]])
-
-    def places(self, words: list[str]) -> np.ndarray:
-        """For each of some distinct words, the i for which flat[starts[i]:starts[i + 1]] holds its ids."""
-        new = [w for w in words if w not in self.place]
+    def _learn(self, units: pa.Array) -> None:
+        """Remember new pieces and words."""
+        plain = _plain(units)
+        pieces, words = (units.filter(x).to_pylist() for x in (plain, pc.invert(plain)))
+        model = self.library.model
+        shown = [p if p.isascii() else p.encode().decode("latin-1").translate(_BYTES) for p in pieces]
+        ids = [[t.id for t in model.tokenize(p)] for p in shown]
+        ids += [e.ids for e in self.library.encode_batch(words, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(ids), dtype=np.int32, count=int(sizes.sum()))])
+        self.place.update(zip([*pieces, *words], range(len(self.place), len(self.place) + len(ids)), strict=True))
+
+    def _places(self, units: pa.Array) -> np.ndarray:
+        """For each of some distinct units, the i for which flat[starts[i]:starts[i + 1]] holds its ids."""
+        names = units.to_pylist()
+        found = np.fromiter(map(self.place.get, names, repeat(-1)), dtype=np.int64, count=len(names))
+        new = np.flatnonzero(found < 0)
         if len(new) + len(self.place) > KNOWN and self.place:
             self._forget()
-            new = words
-        self._learn(new)
-        return np.fromiter(map(self.place.__getitem__, words), dtype=np.int64, count=len(words))
+            new = np.arange(len(names))
+        if len(new):
+            self._learn(units.take(pa.array(new)))
+            found = np.fromiter(map(self.place.__getitem__, names), dtype=np.int64, count=len(names))
+        return found
+
+    def encoded(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``words`` in a row, and how many each has."""
+        units = Words(pc.if_else(_plain(words), pc.replace_substring_regex(pc.utf8_lower(words), _PIECE, r"\0 "), words))
+        place = self._places(units.distinct)[units.codes]
+        sizes = self.starts[place + 1] - self.starts[place]
+        return self.flat[stretches(self.starts[place], sizes)], sums(sizes, units.starts)
 
 
 @lru_cache(maxsize=2)
@@ -85,16 +99,18 @@ class Tokens:
     """The tokens of each text: how many each word has, and the ids."""
 
     def __init__(self, texts: pa.Array, path: str):
-        self.by, self.words = tokenizer(path), Words(texts)
-        self.word = self.by.places(self.words.distinct.to_pylist())[self.words.codes]
-        self.count = (self.by.starts[1:] - self.by.starts[:-1])[self.word]  # of each word of the column
+        self.words = Words(texts)
+        self.flat, self.sizes = tokenizer(path).encoded(self.words.distinct)
+        self.count = self.sizes[self.words.codes]  # of each word of the column
         self.before = np.concatenate([[0], np.cumsum(self.count)])
 
-    def ids(self, text: int) -> np.ndarray:
-        a, b = self.words.starts[text:text + 2]
-        many = self.count[a:b]
-        shift = np.repeat(self.by.starts[self.word[a:b]] - (self.before[a:b] - self.before[a]), many)
-        return self.by.flat[shift + np.arange(len(shift))]
+    def ids(self, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, each followed by ``end``, and where each text begins."""
+        starts = self.before[self.words.starts] + np.arange(len(self.words.starts))
+        out, inside = np.full(starts[-1], end, dtype=np.int32), np.ones(starts[-1], dtype=bool)
+        inside[starts[1:] - 1] = False
+        out[inside] = self.flat[stretches((np.cumsum(self.sizes) - self.sizes)[self.words.codes], self.count)]
+        return out, starts
 
 
 def token_prefixes(docs: DataFrame, path: str) -> DataFrame:

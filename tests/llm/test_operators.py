@@ -196,6 +196,18 @@ def test_token_counts_and_packing_equal_the_library(docs, empty):
     assert packing.pack(packing.token_pieces(empty, path)).count() == 0
 
 
+def test_packing_shard_by_shard_wastes_little(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD", 64)
+    for low, high in ((1, 900), (100, 110), (1400, 1500)):
+        sizes = np.random.default_rng(high).integers(low, high, 3000).tolist()
+        packed = packing.pack(spark.createDataFrame([(i, n) for i, n in enumerate(sizes)], "doc_id long, length long"), 4096).toPandas()
+        assert sorted(zip(packed["doc_id"], packed["length"], strict=True)) == list(enumerate(sizes))
+        for _, s in packed.sort_values("offset").groupby("sequence_id"):
+            assert list(s["offset"]) == [0, *np.cumsum(s["length"])[:-1]] and s["length"].sum() <= 4096
+        fewest = -(-len(sizes) // (4096 // low)) if low > 1000 else -(-sum(sizes) // 4096)  # two of the last kind fit, never three
+        assert packed["sequence_id"].nunique() <= 1.02 * fewest + 2
+
+
 def test_evolution_beats_best_fit_decreasing():
     greedy = evolved = 0
     for k in range(20):
