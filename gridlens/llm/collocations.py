@@ -25,9 +25,9 @@ LONGEST = 4  # words in a phrase
 LEAST = 30  # times a phrase must occur
 TOP = 2000  # phrases for each language
 INSIDE = 80  # a phrase goes if a longer one that holds it is at least so many percent as frequent
-CHARS = 20_000_000  # text behind the paths summed up together
+CHARS = 8_000_000  # text behind the paths summed up together
 SLICE = 8_000_000  # bytes of text read at once
-PAIR_BITS = 1 << 27  # of the filter of frequent pairs
+FILTER_BITS = 1 << 27  # of the filter of frequent words or pairs
 _BREAK = r"[.,;:!?\n-\r]"
 _SCHEMA = "bucket int, names array<string>, depth array<byte>, label array<int>, weight array<long>"
 
@@ -117,26 +117,33 @@ def _hashes(names: pa.Array) -> np.ndarray:
     return np.array([*map(xxhash.xxh3_64_intdigest, names.to_pylist()), 0], dtype=np.uint64)
 
 
-def shard_automata(batch: pa.RecordBatch, buckets: int, shortest: int, longest: int, pairs: np.ndarray | None = None) -> pa.RecordBatch:
+def _shared(longest: int) -> int:
+    """How many first words decide on the bucket of phrases of up to ``longest`` words."""
+    return min(longest, max(longest - 1, 2))
+
+
+def shard_automata(batch: pa.RecordBatch, buckets: int, shortest: int, longest: int, known: np.ndarray | None = None) -> pa.RecordBatch:
     """The phrases of some texts (lang, text) as automata, one for each bucket that their beginnings belong to.
 
     Every place in a text gives the longest phrase from there on, up to
-    ``longest`` words, within its piece and, if given, as long as its pairs of
-    words are in the filter ``pairs``.  Phrases go by their first ``longest`` - 1
-    words, or by both of two; shorter ones, down to ``shortest`` words, are summed up
-    here and go to buckets of their own, so that no frequent beginning burdens one.
+    ``longest`` words, within its piece and, if given, as long as the filter
+    ``known`` has its parts of ``shortest`` - 1 words (one or two).  Phrases go by their
+    first ``_shared`` words; shorter ones, down to ``shortest`` words, are summed up here
+    and go to buckets of their own, so that no frequent beginning burdens one.
     """
     texts = pc.ascii_lower(pc.replace_substring_regex(batch.column("text").cast(pa.large_string()).fill_null(""), _BREAK, " . "))
     words, langs = Words(texts), batch.column("lang").dictionary_encode()
     codes, names = words.codes.astype(np.int64), pa.concat_arrays([words.distinct.cast(pa.string()), langs.dictionary.cast(pa.string())])
     lang, hashes = np.repeat(langs.indices.to_numpy() + len(words.distinct), words.count), _hashes(names)
     between = codes == pc.index(words.distinct, pa.scalar(".", words.distinct.type)).as_py()
+    if known is not None and shortest == 2:
+        between |= ~_known(known, _mixed(hashes[lang], hashes[codes]))
     joined = ~between
     joined[:-1] &= ~between[1:]
     joined[words.starts[1:][words.count > 0] - 1] = False
-    if pairs is not None:
+    if known is not None and shortest == 3:
         at = np.flatnonzero(joined)
-        joined[at] = _known(pairs, _mixed(hashes[lang[at]], hashes[codes[at]], hashes[codes[at + 1]]))
+        joined[at] = _known(known, _mixed(hashes[lang[at]], hashes[codes[at]], hashes[codes[at + 1]]))
     apart = np.flatnonzero(~joined)
     room = apart[np.searchsorted(apart, np.arange(len(codes)))] - np.arange(len(codes)) + 1
     at = np.flatnonzero(~between & (room >= shortest))
@@ -146,7 +153,7 @@ def shard_automata(batch: pa.RecordBatch, buckets: int, shortest: int, longest:
         inside = room[at] > d
         paths[inside, d + 1] = codes[at[inside] + d]
     paths, weights, like = summed(paths, np.ones(len(at), dtype=np.int64))
-    shared = max(longest - 1, 2)
+    shared = _shared(longest)
     long = paths[:, shared] >= 0
     parts = [(paths[long], weights[long])]
     for n in range(shortest, shared):
@@ -167,7 +174,7 @@ def frequent(automaton: pa.RecordBatch, least: int, shortest: int, longest: int)
     paths, weights, like = summed(paths, weights)
     length, found = (paths >= 0).sum(axis=1), []
     for n in range(shortest, longest + 1):
-        at, total = beginnings(paths, weights, like, n + 1) if n >= max(longest - 1, 2) else (np.flatnonzero(length == n + 1), weights[length == n + 1])
+        at, total = beginnings(paths, weights, like, n + 1) if n >= _shared(longest) else (np.flatnonzero(length == n + 1), weights[length == n + 1])
         if n == 1:
             langs, of = np.unique(paths[at, 0], return_inverse=True)
             every = np.bincount(of, weights=total, minlength=len(langs)).astype(np.int64)
@@ -179,7 +186,7 @@ def frequent(automaton: pa.RecordBatch, least: int, shortest: int, longest: int)
     return pa.RecordBatch.from_arrays([pa.concat_arrays([pa.array(f[k]) for f in found]) for k in range(5)], names=["lang", "phrase", "words", "count", "hash"])
 
 
-def _counted(texts: DataFrame, buckets: int, least: int, shortest: int, longest: int, pairs: np.ndarray | None = None) -> DataFrame:
+def _counted(texts: DataFrame, buckets: int, least: int, shortest: int, longest: int, known: np.ndarray | None) -> DataFrame:
     """The frequent phrases of ``texts`` (lang, text) with ``shortest`` to ``longest`` words: shards' automata, united bucket by bucket."""
     def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -196,37 +203,39 @@ def _counted(texts: DataFrame, buckets: int, least: int, shortest: int, longest:
                     held = [automata(np.full(len(paths), bucket[a], dtype=np.int64), paths, weights, names)]
         if held:
             yield frequent(pa.concat_batches(held), least, shortest, longest)
-    shards = map_batches(texts, lambda b: shard_automata(b, buckets, shortest, longest, pairs), _SCHEMA, most_bytes=SLICE)
+    shards = map_batches(texts, lambda b: shard_automata(b, buckets, shortest, longest, known), _SCHEMA, most_bytes=SLICE)
     return shards.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(unite, "lang string, phrase string, words int, count long, hash long")
 
 
-def _known(pairs: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Which hashes the filter ``pairs`` holds."""
-    place = hashes % np.uint64(PAIR_BITS)
-    return (pairs[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
+def _known(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes the filter ``known`` holds."""
+    place = hashes % np.uint64(FILTER_BITS)
+    return (known[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
-def _pair_filter(counts: DataFrame) -> np.ndarray:
-    """A bit for the hash of each frequent pair; its size is fixed, and a pair set by another's bit only costs time."""
-    place = F.expr(f"pmod(hash, {PAIR_BITS}) + 1")
-    parts = counts.where("words = 2").groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    pairs = np.zeros((PAIR_BITS >> 15, 4096), dtype=np.uint8)
+def _filter(counts: DataFrame) -> np.ndarray:
+    """A bit for the hash of each phrase; the filter's size is fixed, and a phrase let through by another's bit only costs time."""
+    place = F.expr(f"pmod(hash, {FILTER_BITS}) + 1")
+    parts = counts.where("words > 0").groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    known = np.zeros((FILTER_BITS >> 15, 4096), dtype=np.uint8)
     for part, bits in parts.toLocalIterator():
-        pairs[part - 1] = np.frombuffer(bits, dtype=np.uint8)
-    return pairs.ravel()
+        known[part - 1] = np.frombuffer(bits, dtype=np.uint8)
+    return known.ravel()
 
 
 def phrase_counts(docs: DataFrame, least: int = LEAST) -> DataFrame:
     """Counts of the words and phrases of ``docs`` (lang, text) met ``least`` times or more in their language: lang, phrase, words, count.
 
-    Words and pairs are counted first, as a longer phrase is only frequent if all
-    its pairs are.  Rows with words = 0 hold how many words a language has, in parts to be summed.
+    Words come first, then pairs, then longer phrases, as a phrase is only frequent
+    if its parts are.  Rows with words = 0 hold how many words a language has, in parts to be summed.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     size = texts.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0
-    buckets = -(-size // CHARS) or 1
-    short = stored(_counted(texts, buckets, least, 1, 2), "pairs")
-    return short.unionByName(stored(_counted(texts, buckets, least, 3, LONGEST, _pair_filter(short)), "phrases")).drop("hash")
+    found: list[DataFrame] = []
+    for shortest, longest in ((1, 1), (2, 2), (3, LONGEST)):
+        known = _filter(found[-1]) if found else None
+        found.append(stored(_counted(texts, -(-size // CHARS) or 1, least, shortest, longest, known), "phrases"))
+    return reduce(DataFrame.unionByName, found).drop("hash")
 
 
 def _cut(phrase: str, first: int, last: int):
