@@ -7,7 +7,7 @@ aggregate and the join sees one row per meter and month.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions import exact_sum
@@ -77,3 +77,18 @@ def monthly_calendar(series: DataFrame, keys: list[str] | None = None, value: st
     span = series.groupBy(*keys).agg(F.min("month").alias("_a"), F.max("month").alias("_b"))
     months = span.select(*keys, F.explode(F.sequence("_a", "_b", F.expr("interval 1 month"))).alias("month"))
     return months.join(series.select(*keys, "month", value), keys + ["month"], "left")
+
+
+def missing_month_estimates(calendar: DataFrame) -> DataFrame:
+    """An estimate for every month of ``calendar`` (meter, month, kwh; see ``monthly_calendar``) without a value.
+
+    The meter's value of the same month one year earlier, else the mean of its
+    nearest values on both sides, however far away.  Estimates never build on others.
+    """
+    order = Window.partitionBy("meter").orderBy("month")  # one row a month, none left out
+    before, after = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(1, Window.unboundedFollowing)
+    near = (F.last("kwh", ignorenulls=True).over(before) + F.first("kwh", ignorenulls=True).over(after)) / 2
+    rows = calendar.select("meter", "month", "kwh", F.lag("kwh", 12).over(order).alias("last_year"), near.alias("near"))
+    return rows.where("kwh IS NULL").select(
+        "meter", "month", F.coalesce("last_year", "near").alias("estimated_kwh"),
+        F.when(F.col("last_year").isNotNull(), "previous_year").otherwise("neighbours").alias("method"))

@@ -18,8 +18,12 @@ from gridlens.operators import kpis as K
 from gridlens.operators import panel as P
 from gridlens.operators import report as R
 from gridlens.operators import series as S
+from gridlens.operators import worklist as W
 from gridlens.operators.headers import any_panel
-from gridlens.session import work_dir
+from gridlens.plans.anomalies import HISTORY_CTE
+from gridlens.plans.flags import FLAG_CTE
+from gridlens.plans.readings import readings_panel
+from gridlens.session import stored, work_dir
 from gridlens.sources.files import read_result_csv, write_result_csv
 from gridlens.sources.tables import table
 
@@ -62,6 +66,17 @@ def consumption_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return run_consumption_job(table(spark, tables_dir, "meter_readings"), out_dir or work_dir(spark, "consumption"))
 
 
+def inspection_worklist(spark: SparkSession, tables_dir: str, path: str | None = None, months: int = 6) -> DataFrame:
+    """The meters to inspect first, written as a header CSV folder to ``path`` in place of an earlier list."""
+    panel = stored(readings_panel(spark, tables_dir), "panel")
+    latest = panel.agg(F.max("month"), F.add_months(F.max("month"), 1 - months), F.add_months(F.max("month"), 1)).first()
+    recent = A.detect(panel, focus_months=None).where(F.col("month") >= F.lit(latest[1]))
+    found = W.inspection_worklist(recent, *(table(spark, tables_dir, t) for t in ("meters", "meter_events", "flag_log")), *latest[1:])
+    path = path or work_dir(spark, "worklist")
+    write_csv(found.orderBy("rank"), path)
+    return read_result_csv(spark, path, found.schema)
+
+
 def run_anomaly_report_job(flags: DataFrame, out_dir: str, rules: list[str] | None = None) -> DataFrame:
     """Flag table in; counts by rule, by year and rule, and two crosstabs out; returns the year-rule counts.
 
@@ -87,3 +102,20 @@ def run_anomaly_report_job(flags: DataFrame, out_dir: str, rules: list[str] | No
 def anomaly_report_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The anomaly report over the flag log of a table folder."""
     return run_anomaly_report_job(table(spark, tables_dir, "flag_log"), out_dir or work_dir(spark, "anomaly-report"))
+
+
+INSPECTION_WORKLIST_SQL = rf"""WITH {HISTORY_CTE}, {FLAG_CTE},
+period AS (SELECT (max(month) - INTERVAL 5 MONTH)::DATE AS a, (max(month) + INTERVAL 1 MONTH)::DATE AS b FROM panel),
+found AS (
+  SELECT meter, count(*) AS flags, max(month) AS last_month,
+         round(coalesce(sum((prev_kwh - kwh)::DECIMAL(38,9)) FILTER (criterion = 'abrupt_change' AND score < 0), 0)::DOUBLE, 3) AS lost_kwh
+  FROM flags, period WHERE month >= a GROUP BY 1
+),
+alarms AS (
+  SELECT meter_no AS meter, count(DISTINCT event_id) AS n FROM meter_events JOIN meters USING (meter_id), period
+  WHERE lower(regexp_replace(event_type, '^\s+|\s+$', '', 'g')) = 'tamper_alarm' AND event_at >= a AND event_at < b GROUP BY 1
+),
+logged AS (SELECT regexp_replace(meter_no, '^\s+|\s+$', '', 'g') AS meter, count(DISTINCT flag_id) AS n FROM fl, period WHERE d >= a AND d < b GROUP BY 1),
+feeder AS (SELECT meter_no AS meter, min(feeder_id) AS feeder_id FROM meters GROUP BY 1)
+SELECT row_number() OVER (ORDER BY lost_kwh DESC, meter) AS rank, meter, feeder_id, flags, last_month, lost_kwh, coalesce(alarms.n, 0), coalesce(logged.n, 0)
+FROM found LEFT JOIN feeder USING (meter) LEFT JOIN alarms USING (meter) LEFT JOIN logged USING (meter)"""

@@ -43,6 +43,11 @@ def reading_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gap_report(cal)
 
 
+def missing_reading_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An estimate for every month a meter was not read between its first and last reading."""
+    return S.missing_month_estimates(monthly_calendar(spark, tables_dir))
+
+
 def zero_consumption_streaks(spark: SparkSession, tables_dir: str, min_months: int = 3) -> DataFrame:
     """Runs of three or more consecutive months at zero or below, per meter."""
     return streaks(monthly_calendar(spark, tables_dir), min_months)
@@ -124,3 +129,14 @@ z AS (SELECT meter, month,
       FROM cal WHERE kwh IS NOT NULL AND kwh <= 0)
 SELECT meter, min(month) AS first_month, max(month) AS last_month, count(*) AS months
 FROM z GROUP BY meter, grp HAVING count(*) >= 3"""
+
+MISSING_READING_ESTIMATES_SQL = f"""WITH {PANEL_CTE},
+s AS (SELECT meter, month, sum(kwh::DECIMAL(38,9))::DOUBLE AS kwh FROM panel WHERE meter IS NOT NULL GROUP BY 1, 2),
+gaps AS (
+  SELECT meter, unnest(range(min(month)::TIMESTAMP, max(month)::TIMESTAMP, INTERVAL 1 MONTH))::DATE AS month FROM s GROUP BY 1
+  EXCEPT SELECT meter, month FROM s
+)
+SELECT g.meter, g.month, coalesce(y.kwh, (b.kwh + a.kwh) / 2), CASE WHEN y.kwh IS NULL THEN 'neighbours' ELSE 'previous_year' END
+FROM gaps g LEFT JOIN s y ON y.meter = g.meter AND y.month = g.month - INTERVAL 1 YEAR
+ASOF JOIN s b ON b.meter = g.meter AND b.month < g.month
+ASOF JOIN s a ON a.meter = g.meter AND a.month > g.month"""

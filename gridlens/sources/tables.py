@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("meter_readings", "meters", "feeders", "reading_batches", "meter_events", "flag_log")
+TABLES = ("meter_readings", "meters", "feeders", "reading_batches", "meter_events", "flag_log", "billing_archive",
+          "feeder_load")
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
