@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions.robust import median_and_mad
+from gridlens.functions.text import DECIMAL_PATTERN, strip_ws
 from gridlens.operators.history import HOT_ROWS, with_history
+from gridlens.operators.panel import normalize
+from gridlens.session import stored
 
 FLAG_COLUMNS = ["meter", "month", "criterion", "score", "kwh", "prev_kwh"]
 
@@ -111,6 +114,26 @@ def detect(panel: DataFrame, focus_months: int | None = 6, hot_rows: int = HOT_R
     return flags if focus_months is None else recent(flags, panel, focus_months)
 
 
+def effect_of_unreadable(deliveries: DataFrame) -> DataFrame:
+    """Readings flagged only with unreadable consumption taken as 0 (``false_alarm``), or only without those readings (``hidden``).
+
+    ``deliveries`` has one row for each reading.  Without them, a meter's other
+    readings follow each other directly.  ``unreadable`` tells whether the flagged reading is one.
+    """
+    rows = deliveries.withColumn("unreadable", ~F.coalesce(strip_ws("consumption_kwh").rlike(DECIMAL_PATTERN), F.lit(False)))
+    panel = stored(normalize(rows, ["unreadable"]), "panel")
+
+    def flagged(readings: DataFrame, run: str) -> DataFrame:
+        history = stored(with_history(readings, FRAME_ROWS), "history")
+        keys = ["reading_id", "criterion", "meter", "month"]
+        return abrupt_changes(history).select(*keys).unionByName(robust_outliers(history).select(*keys)).withColumn(run, F.lit(True))
+    both = flagged(panel, "whole").join(flagged(panel.where("NOT unreadable"), "readable"), ["reading_id", "criterion", "meter", "month"], "full")
+    own = panel.where("unreadable").select("reading_id", "unreadable")
+    return both.where("whole IS NULL OR readable IS NULL").join(own, "reading_id", "left").select(
+        "reading_id", "meter", "month", "criterion", F.coalesce("unreadable", F.lit(False)).alias("unreadable"),
+        F.when(F.col("whole"), "false_alarm").otherwise("hidden").alias("effect"))
+
+
 def flags_by_feeder(flags: DataFrame, meter_months: DataFrame, register: DataFrame, feeders: DataFrame) -> DataFrame:
     """Flag counts per feeder, month and rule, with the share of the feeder's active meters flagged.
 

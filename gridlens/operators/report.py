@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions.text import normalize_criterion, parse_flag_date
+from gridlens.sources.files import field, place_of
 
 
 def resolve_roles(df: DataFrame) -> tuple[str, str]:
@@ -49,6 +50,17 @@ def normalize_flags(df: DataFrame) -> DataFrame:
     )
 
 
+def delivered_flags(rows: DataFrame) -> DataFrame:
+    """``mes_dt`` and ``criterio`` of delivered flag files (``sources.files.read_delivered``), whatever their headers call them.
+
+    A file without a date or a rule column is an error.  An empty rule counts as a missing one.
+    """
+    dated = F.filter("names", lambda n: n.contains("fecha") | n.contains("mes"))
+    date = F.coalesce(place_of("mes_dt"), F.nullif(F.array_position("names", F.get(dated, F.lit(0))), F.lit(0)).cast("int") - 1)
+    known = lambda place, what: F.when(place.isNull(), F.raise_error(F.concat(F.lit(f"no {what} column in "), "file"))).otherwise(field(place))
+    return rows.select(known(date, "date").alias("mes_dt"), F.nullif(known(place_of("criterio"), "rule"), F.lit("")).alias("criterio"))
+
+
 def month_rule_counts(flags: DataFrame) -> DataFrame:
     """Rows per (month, criterion); rows without a date have a null month."""
     return flags.groupBy("month", "criterion").agg(F.count(F.lit(1)).alias("n"))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.operators import anomalies as A
+from gridlens.operators import panel as P
 from gridlens.operators import series as S
 from gridlens.operators.history import HOT_ROWS, with_history
-from gridlens.plans.readings import PANEL_CTE, readings_panel
+from gridlens.plans.readings import PANEL_CTE, readings, readings_panel
 from gridlens.sources.tables import table
 
 
@@ -55,6 +56,11 @@ def anomalies_by_feeder(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # DuckDB statements of the same results.
+def flags_from_unreadable_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flags that only exist because unreadable consumption counts as zero, and flags it hides."""
+    return A.effect_of_unreadable(P.latest_deliveries(readings(spark, tables_dir)))
+
+
 HISTORY_CTE = PANEL_CTE + r""",
 hist AS (
   SELECT reading_id, meter, month, kwh,
@@ -119,3 +125,14 @@ SELECT c.feeder_id, fd.feeder_code, c.month, c.criterion, c.flags, c.flagged_met
 FROM counted c
 LEFT JOIN active a ON c.feeder_id IS NOT DISTINCT FROM a.feeder_id AND c.month = a.month
 LEFT JOIN feeders fd ON c.feeder_id = fd.feeder_id"""
+
+
+_READABLE = r"""regexp_matches(regexp_replace(consumption_kwh, '^\s+|\s+$', '', 'g'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')"""
+_ALL_FLAGS = "SELECT reading_id, meter, month, criterion FROM abrupt UNION ALL SELECT reading_id, meter, month, criterion FROM robust"
+_READABLE_HISTORY_CTE = HISTORY_CTE.replace("FROM panel WHERE meter IS NOT NULL\n", f"FROM panel WHERE meter IS NOT NULL AND reading_id IN (SELECT reading_id FROM latest WHERE {_READABLE})\n")
+FLAGS_FROM_UNREADABLE_VALUES_SQL = f"""
+SELECT reading_id, coalesce(a.meter, b.meter), coalesce(a.month, b.month), criterion,
+       reading_id NOT IN (SELECT reading_id FROM meter_readings QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY ingested_at DESC) = 1 AND coalesce({_READABLE}, FALSE)),
+       CASE WHEN b.meter IS NULL THEN 'false_alarm' ELSE 'hidden' END
+FROM (WITH {HISTORY_CTE} {_ALL_FLAGS}) a FULL JOIN (WITH {_READABLE_HISTORY_CTE} {_ALL_FLAGS}) b USING (reading_id, criterion)
+WHERE a.meter IS NULL OR b.meter IS NULL"""

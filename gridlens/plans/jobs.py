@@ -24,7 +24,7 @@ from gridlens.plans.anomalies import HISTORY_CTE
 from gridlens.plans.flags import FLAG_CTE
 from gridlens.plans.readings import readings_panel
 from gridlens.session import stored, work_dir
-from gridlens.sources.files import read_result_csv, write_result_csv
+from gridlens.sources.files import read_delivered, read_result_csv, write_result_csv
 from gridlens.sources.tables import table
 
 
@@ -104,6 +104,11 @@ def anomaly_report_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     return run_anomaly_report_job(table(spark, tables_dir, "flag_log"), out_dir or work_dir(spark, "anomaly-report"))
 
 
+def flag_files_report(spark: SparkSession, paths: str | list[str], out_dir: str | None = None) -> DataFrame:
+    """The anomaly report over delivered flag files whose header names and character sets differ."""
+    return run_anomaly_report_job(R.delivered_flags(read_delivered(spark, paths)), out_dir or work_dir(spark, "flag-files-report"))
+
+
 INSPECTION_WORKLIST_SQL = rf"""WITH {HISTORY_CTE}, {FLAG_CTE},
 period AS (SELECT (max(month) - INTERVAL 5 MONTH)::DATE AS a, (max(month) + INTERVAL 1 MONTH)::DATE AS b FROM panel),
 found AS (
