@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions.robust import median_and_mad
 from gridlens.functions.text import DECIMAL_PATTERN, strip_ws
-from gridlens.operators.history import HOT_ROWS, with_history
+from gridlens.operators.history import HOT_ROWS, settled, with_history
 from gridlens.operators.panel import normalize
 from gridlens.session import stored
 
@@ -110,7 +110,8 @@ def recent(flags: DataFrame, panel: DataFrame, months: int = 6) -> DataFrame:
 
 def detect(panel: DataFrame, focus_months: int | None = 6, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Both rules over the panel; with ``focus_months`` only the recent months are kept."""
-    flags = anomaly_flags(with_history(panel, FRAME_ROWS, hot_rows))
+    panel = settled(panel)
+    flags = anomaly_flags(with_history(panel, FRAME_ROWS, hot_rows, is_settled=True))
     return flags if focus_months is None else recent(flags, panel, focus_months)
 
 

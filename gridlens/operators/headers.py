@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.functions.text import blank_to_null, parse_kwh, strip_ws
+from gridlens.functions.text import blank_to_null, parse_kwh
 from gridlens.operators import panel as P
 
 # Accepted column names, after trimming and lower-casing; of a list the first present one counts.
@@ -23,19 +23,21 @@ def period_month(names: list[str]) -> Column:
     """First day of the billing month, from ``fecha``, ``año`` and ``mes``, ``year`` and ``month``, or a date-like column."""
     for year, month in (("año", "mes"), ("year", "month")):
         if "fecha" not in names and year in names and month in names:
-            return F.make_date(strip_ws(f"`{year}`").cast("int"), strip_ws(f"`{month}`").cast("int"), F.lit(1))
+            y, m = (blank_to_null(F.col(f"`{c}`").cast("string")).cast("int") for c in (year, month))
+            return F.when(y.isNull() | m.isNull(), F.raise_error(F.lit(f"a row without {year} or {month}"))).otherwise(F.make_date(y, m, F.lit(1)))
     date = "fecha" if "fecha" in names else _containing(names, DATE_PARTS)
     if date is None:
         raise ValueError(f"no billing period among the columns {names}")
-    return F.trunc(F.col(f"`{date}`").cast("string").cast("date"), "month")
+    return F.trunc(blank_to_null(F.col(f"`{date}`").cast("string")).cast("date"), "month")
 
 
 def panel_from_any_header(rows: DataFrame) -> DataFrame:
     """Panel rows (see ``operators.panel``) from ``rows`` with other column names, one for each row.
 
     Consumption is the leftmost column named for it, else the last one; a missing
-    meter column gives null meters.  A table without a period column is an error, and so
-    is a malformed date.  Rows without a reading_id get a hash of their values.
+    meter column gives null meters.  Rows with a blank date are left out.  A table without
+    a period column is an error, and so are a malformed date and a blank year or
+    month.  Rows without a reading_id get a hash of their values.
     """
     names = [c.strip().lower() for c in rows.columns]
     rows = rows.toDF(*names)
@@ -47,7 +49,7 @@ def panel_from_any_header(rows: DataFrame) -> DataFrame:
         own.alias("reading_id"), (blank_to_null(F.col(f"`{meter}`").cast("string")) if meter else F.lit(None).cast("string")).alias("meter"),
         period_month(names).alias("month"), parse_kwh(F.col(f"`{kwh}`").cast("string")).alias("kwh"),
         *[(F.col(n) if n in names else F.lit(None)).cast(t).alias(n) for n, t in typed.items()],
-    ).select(*P.PANEL_COLUMNS)
+    ).where("month IS NOT NULL").select(*P.PANEL_COLUMNS)
 
 
 def any_panel(readings: DataFrame) -> DataFrame:

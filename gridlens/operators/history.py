@@ -64,7 +64,13 @@ def _bucketed(rows: DataFrame, frame: int) -> DataFrame:
     )
 
 
-def with_history(panel: DataFrame, frame: int = 12, hot_rows: int = HOT_ROWS) -> DataFrame:
+def settled(panel: DataFrame) -> DataFrame:
+    """``panel`` as a checkpoint in the shared folder, for readers that take it more than once."""
+    checkpoint_root(panel.sparkSession)
+    return panel.checkpoint()
+
+
+def with_history(panel: DataFrame, frame: int = 12, hot_rows: int = HOT_ROWS, is_settled: bool = False) -> DataFrame:
     """Panel rows with a meter, plus ``prev_kwh`` (previous row's kwh) and ``frame``.
 
     ``frame`` is the array of kwh of the row and up to ``frame - 1`` rows before
@@ -73,8 +79,8 @@ def with_history(panel: DataFrame, frame: int = 12, hot_rows: int = HOT_ROWS) ->
     # The split reads the rows several times (meter sizes, both paths, the
     # bucket tails); a checkpoint in the shared folder makes those reads scan
     # one written copy instead of rebuilding the panel from raw deliveries.
-    checkpoint_root(panel.sparkSession)
-    rows = panel.where(F.col("meter").isNotNull()).checkpoint()
+    rows = panel.where(F.col("meter").isNotNull())
+    rows = rows if is_settled else settled(rows)
     hot = rows.groupBy("meter").count().where(F.col("count") > hot_rows).select("meter")
     cold_rows = rows.join(hot, "meter", "left_anti")
     hot_rows_df = rows.join(hot, "meter", "left_semi")

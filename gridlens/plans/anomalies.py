@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridlens.operators import anomalies as A
 from gridlens.operators import panel as P
 from gridlens.operators import series as S
-from gridlens.operators.history import HOT_ROWS, with_history
+from gridlens.operators.history import HOT_ROWS, settled, with_history
 from gridlens.plans.readings import PANEL_CTE, readings, readings_panel
 from gridlens.sources.tables import table
 
@@ -48,19 +48,19 @@ def recent_meter_anomalies(spark: SparkSession, tables_dir: str, focus_months: i
 
 def anomalies_by_feeder(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flags of both rules counted per feeder, month and rule, with the share of meters flagged."""
-    panel = readings_panel(spark, tables_dir)
+    panel = settled(readings_panel(spark, tables_dir))
     return A.flags_by_feeder(
-        A.detect(panel, focus_months=None), S.meter_months(panel),
+        A.anomaly_flags(with_history(panel, is_settled=True)), S.meter_months(panel),
         S.register(table(spark, tables_dir, "meters")), table(spark, tables_dir, "feeders"),
     )
 
 
-# DuckDB statements of the same results.
 def flags_from_unreadable_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flags that only exist because unreadable consumption counts as zero, and flags it hides."""
     return A.effect_of_unreadable(P.latest_deliveries(readings(spark, tables_dir)))
 
 
+# DuckDB statements of the same results.
 HISTORY_CTE = PANEL_CTE + r""",
 hist AS (
   SELECT reading_id, meter, month, kwh,

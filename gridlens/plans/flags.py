@@ -10,7 +10,8 @@ from gridlens.operators import anomalies as A
 from gridlens.operators import causes as C
 from gridlens.operators import report as R
 from gridlens.operators import series as S
-from gridlens.operators.panel import latest_deliveries
+from gridlens.operators.history import settled
+from gridlens.operators.panel import latest_deliveries, normalize
 from gridlens.plans.anomalies import HISTORY_CTE
 from gridlens.plans.readings import readings, readings_panel
 from gridlens.sources.tables import table
@@ -107,11 +108,11 @@ def flag_cause_classification(spark: SparkSession, tables_dir: str) -> DataFrame
         "flag_id", strip_ws("meter_no").alias("meter"), F.trunc(parse_flag_date("mes_dt"), "month").alias("month"),
         R.normalize_criterion(F.col("criterio")).alias("criterion"),
     )
-    raw = readings(spark, tables_dir)
+    latest = settled(latest_deliveries(readings(spark, tables_dir)))
     return C.classify(
         f, S.register(table(spark, tables_dir, "meters")),
         C.event_evidence(table(spark, tables_dir, "meter_events")),
-        C.reading_evidence(latest_deliveries(raw), S.meter_monthly_series(readings_panel(spark, tables_dir))),
+        C.reading_evidence(latest, S.meter_monthly_series(normalize(latest))),
     )
 
 

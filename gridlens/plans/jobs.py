@@ -20,6 +20,7 @@ from gridlens.operators import report as R
 from gridlens.operators import series as S
 from gridlens.operators import worklist as W
 from gridlens.operators.headers import any_panel
+from gridlens.operators.history import with_history
 from gridlens.plans.anomalies import HISTORY_CTE
 from gridlens.plans.flags import FLAG_CTE
 from gridlens.plans.readings import readings_panel
@@ -70,7 +71,7 @@ def inspection_worklist(spark: SparkSession, tables_dir: str, path: str | None =
     """The meters to inspect first, written as a header CSV folder to ``path`` in place of an earlier list."""
     panel = stored(readings_panel(spark, tables_dir), "panel")
     latest = panel.agg(F.max("month"), F.add_months(F.max("month"), 1 - months), F.add_months(F.max("month"), 1)).first()
-    recent = A.detect(panel, focus_months=None).where(F.col("month") >= F.lit(latest[1]))
+    recent = A.anomaly_flags(with_history(panel, is_settled=True)).where(F.col("month") >= F.lit(latest[1]))
     found = W.inspection_worklist(recent, *(table(spark, tables_dir, t) for t in ("meters", "meter_events", "flag_log")), *latest[1:])
     path = path or work_dir(spark, "worklist")
     write_csv(found.orderBy("rank"), path)

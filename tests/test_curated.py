@@ -46,6 +46,26 @@ def test_flags_catch_up_run_after_run(spark):
         assert rows_of_spark(curation.incremental_anomaly_refresh(spark, small, root)) == want
 
 
+def test_a_refresh_stopped_while_it_writes_is_done_again(spark, odd):
+    root, rows = work_dir(spark, "t"), odd.where("year = 2024")
+    count = lambda panel: panel.groupBy("meter").agg(F.count(F.lit(1)).alias("n"))
+    broken = lambda panel: count(panel).withColumn("n", F.when(F.col("n") > 0, F.raise_error(F.lit("stopped"))).otherwise(F.col("n")))
+    for part in (rows.where("batch_id % 3 = 0"), rows.where("batch_id % 3 <> 0")):
+        C.merge_batch(part, root)
+        with pytest.raises(Exception, match="stopped"):
+            C.refresh(spark, root, "counts", "meter", broken).collect()
+        want = count(C.read_table(spark, root).where("meter IS NOT NULL"))
+        for _ in range(2):
+            assert rows_of_spark(C.refresh(spark, root, "counts", "meter", count)) == rows_of_spark(want)
+
+
+def test_a_repeated_load_merges_nothing(spark, odd):
+    root, merged = work_dir(spark, "t"), []
+    C.load_in_chunks(odd, root)
+    C.load_in_chunks(odd, root, on_merged=lambda: merged.append(1))
+    assert not merged
+
+
 def test_a_month_that_loses_its_rows_is_empty(spark, odd):
     path, panel = work_dir(spark, "t"), P.readings_panel(odd)
     months = sorted(r[0] for r in panel.select("month").distinct().collect())[:3]

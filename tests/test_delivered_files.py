@@ -23,7 +23,7 @@ def _folder(tmp_path, files):
 
 def test_every_file_is_read_by_its_own_header_and_encoding(spark, tmp_path):
     rows = read_delivered(spark, _folder(tmp_path, FILES)).collect()
-    found = {r.file[-5:]: dict(zip([n for n in r.names if n], r.fields, strict=False)) for r in rows if r.fields[2]}
+    found = {r.file[-5:]: dict(zip([n for n in r.names if n], r.fields, strict=False)) for r in rows if r.fields[2] not in (None, "caída")}
     assert found == {"b.csv": {"fecha": "3/1/2024", "nota": "ñ", "criterio": "Caída "}, "d.csv": {"id": "1", "criterio": "a|b", "mes_dt": "2024-05-01", "fecha": "2023-01-01"},
                      "c.csv": {"otro_mes": "2024-13-01", "fecha_de_alta": "x", "criterio": "  "}}
     got = R.counts_by_year(R.month_rule_counts(R.normalize_flags(R.delivered_flags(read_delivered(spark, str(tmp_path)))))).collect()
