@@ -64,7 +64,7 @@ def _shape(chunk: str) -> list[bool]:
     d, plain = _digits(chunk), chunk.strip(".-")
     parts = plain.split(".")
     numbers = len(parts) == 4 and all(_digits(p) == p != "" for p in parts)
-    return ["@" in chunk, bool(re.search(r".@.+\..", chunk)), numbers, numbers and all(len(p) < 4 and int(p) < 256 for p in parts),
+    return ["@" in chunk, chunk.rfind(".", 0, -1) > chunk.find("@", 1) + 1 > 1, numbers, numbers and all(len(p) < 4 and int(p) < 256 for p in parts),
             13 <= len(d) <= 19 and luhn(d), 13 <= len(d) <= 19, 7 <= len(d) <= 12, len(d) <= 4, plain.startswith("+"), "(" in chunk,
             "-" in plain, any(c.isalpha() for c in chunk), 1 <= len(d) <= 2, len(d) == 3, len(d) == 4, 9 <= len(d) <= 12, plain.startswith("0"),
             bool(re.search(r"[0-9]{3}[.-][0-9]{4}$", plain)), bool(_DATE.fullmatch(plain)),

@@ -18,7 +18,7 @@ from gridlens.llm.texts import small_side
 BEGINNINGS = (32, 256)  # a longer paragraph also gives digests of its first so many characters
 WIDTH = 8  # cells in each of the three thirds of a fingerprint
 PART = 8  # a larger sketch has a part like a fingerprint for so many digests
-RETRIES = 12  # layouts tried for a part; one in ten or so is unlucky
+RETRIES = 12  # layouts tried for a part, one in ten or so is unlucky; the digests of a part that is too full are compared as they are
 BUCKET = 256  # neighbouring ids read together
 _LOW = (1 << 20) - 1
 
@@ -91,7 +91,7 @@ def differing(one: Column, two: Column, one_cells: Column, two_cells: Column) ->
     def told(a: Column, b: Column) -> Column:
         attempt = lambda seed: F.array_size(peel(subtract(cells(a, seed), cells(b, seed)), seed))
         tried = F.aggregate(F.sequence(F.lit(1), F.lit(RETRIES)), F.lit(None).cast("int"), lambda n, seed: F.coalesce(n, attempt(seed)))
-        return F.coalesce(tried, F.size(a) + F.size(b))
+        return F.coalesce(tried, F.size(F.array_except(a, b)) + F.size(F.array_except(b, a)))
     part = lambda i: _let(own(one, i), lambda a: _let(own(two, i), lambda b: told(a, b)))
     larger = F.aggregate(F.sequence(F.lit(0).cast("long"), parts.cast("long") - 1), F.lit(0), lambda n, i: n + part(i))
     return F.coalesce(F.array_size(peel(subtract(one_cells, two_cells))), larger)

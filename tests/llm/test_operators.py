@@ -289,12 +289,33 @@ def test_languages_from_text_markup_and_host(spark):
     rows = [(i, f"http://{k}.example.org/{i}", page(k, t)) for i, (k, t) in enumerate(words.items())]
     rows += [(10 + i, "https://de.example.org/a", page("de", words["de"])) for i in range(9)]
     rows += [(30, "https://de.example.org/b", "<p></p>"), (31, None, None), (32, "nonsense", page("fr-CA", "")), (33, "", page("en", words["es"] * 9))]
-    found = language.identify_languages(spark.createDataFrame(rows, "page_id long, url string, html string"), language.train_text_model(docs))
+    found = language.identify_languages(spark.createDataFrame(rows, "page_id long, url string, html string"), language.train_text_model(docs, least_docs=1))
     got = {r.page_id: r.lang for r in found.collect()}
     assert len(got) == len(rows) and [got[i] for i in range(4)] == list(words)
     assert (got[30], got[32], got[33]) == ("de", "fr", "es")
 
 
+def test_pages_in_unknown_languages_are_undecided(spark):
+    folder = sf_dir("sf0.01")
+    docs = spark.read.parquet(os.path.join(folder, "documents.parquet")).select("text", "lang")
+    model = language.train_text_model(docs.where("lang <> 'de'"))
+    assert model.languages == ("en", "es", "fr") and language.train_text_model(docs).languages == ("de", "en", "es", "fr")
+    texts = [(r.lang, r.text) for r in docs.where("lang IS NOT NULL AND length(text) > 300").collect()]
+    pages = spark.createDataFrame([(i, f"http://example.org/{i}", f"<p>{t}</p>") for i, (_, t) in enumerate(texts)], "page_id long, url string, html string")
+    found = {r.page_id: r.lang for r in language.identify_languages(pages, model).collect()}
+    right = [found[i] == (None if lang == "de" else lang) for i, (lang, _) in enumerate(texts)]
+    assert np.mean(right) > 0.95
+    none = language.train_text_model(docs.limit(0))
+    assert {r.lang for r in language.identify_languages(pages, none).collect()} == {None}
+
+
+def test_very_long_odd_texts_take_no_longer():
+    for text in ("<!-- " * 200_000, "<script>" * 100_000, "<" * 1_000_000):
+        assert len(language._HIDDEN.sub(" ", text)) < len(text)
+    long = "a@" * 500_000
+    assert pii.shape_features(long, *pii.chunks(long)).shape[0] == 1 and pii.pattern_spans(long) == []
+
+
 def test_pipeline_stages_pass_documents_on(spark):
     folder = sf_dir("sf0.001")
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
