@@ -1,8 +1,8 @@
 """Phrases whose words keep company: counted in weighted automata, scored by the cut that holds them together least.
 
 An automaton is a tree of labels (a language, then words) written in preorder as
-``depth``, ``label`` (a place among its ``names``) and ``weight``, how often the
-path that ends there was met.  The count of a beginning is the sum of the
+``depth``, ``label`` (a place among its ``names``, one on each line) and ``weight``,
+how often the path that ends there was met.  The count of a beginning is the sum of the
 weights from its node to the next one that isn't below it.
 """
 
@@ -29,7 +29,7 @@ CHARS = 8_000_000  # text behind the paths summed up together
 SLICE = 8_000_000  # bytes of text read at once
 FILTER_BITS = 1 << 27  # of the filter of frequent words or pairs
 _BREAK = r"[.,;:!?\n-\r]"
-_SCHEMA = "bucket int, names array<string>, depth array<byte>, label array<int>, weight array<long>"
+_SCHEMA = "bucket int, names string, depth array<byte>, label array<int>, weight array<long>"
 
 
 def _keys(paths: np.ndarray) -> list[np.ndarray]:
@@ -83,14 +83,14 @@ def automata(buckets: np.ndarray, paths: np.ndarray, weights: np.ndarray, names:
     ends = pa.array(np.append(firsts, len(row)).astype(np.int32))
     label -= np.repeat(name_starts, np.diff(np.append(firsts, len(row))))
     lists = [depth.astype(np.int8), label.astype(np.int32), np.where(depth == length[row] - 1, weights[row], 0)]
+    own_names = pa.ListArray.from_arrays(pa.array(np.append(name_starts, len(used)).astype(np.int32)), names.take(pa.array(used % max(len(names), 1))))
     return pa.RecordBatch.from_arrays(
-        [pa.array(own.astype(np.int32)), pa.ListArray.from_arrays(pa.array(np.append(name_starts, len(used)).astype(np.int32)), names.take(pa.array(used % max(len(names), 1)))),
-         *(pa.ListArray.from_arrays(ends, pa.array(x)) for x in lists)], names=["bucket", "names", "depth", "label", "weight"])
+        [pa.array(own.astype(np.int32)), pc.binary_join(own_names, "\n"), *(pa.ListArray.from_arrays(ends, pa.array(x)) for x in lists)], names=["bucket", "names", "depth", "label", "weight"])
 
 
 def _paths(automaton: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """The paths of some automata with their weights, labelled by places in one array of names."""
-    names = automaton.column("names")
+    names = pc.split_pattern(automaton.column("names"), "\n")
     coded = names.flatten().dictionary_encode()
     size = pc.list_value_length(automaton.column("label")).to_numpy()
     offset = np.repeat(np.cumsum([0, *pc.list_value_length(names).to_numpy()])[:-1], size)
@@ -229,13 +229,13 @@ def phrase_counts(docs: DataFrame, least: int = LEAST) -> DataFrame:
     Words come first, then pairs, then longer phrases, as a phrase is only frequent
     if its parts are.  Rows with words = 0 hold how many words a language has, in parts to be summed.
     """
-    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    texts = docs.select(F.hex(F.coalesce("lang", F.lit("und"))).alias("lang"), "text")  # no name may hold a line break
     size = texts.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0
     found: list[DataFrame] = []
     for shortest, longest in ((1, 1), (2, 2), (3, LONGEST)):
         known = _filter(found[-1]) if found else None
         found.append(stored(_counted(texts, -(-size // CHARS) or 1, least, shortest, longest, known), "phrases"))
-    return reduce(DataFrame.unionByName, found).drop("hash")
+    return reduce(DataFrame.unionByName, found).select(F.decode(F.unhex("lang"), "UTF-8").alias("lang"), "phrase", "words", "count")
 
 
 def _cut(phrase: str, first: int, last: int):

@@ -33,7 +33,7 @@ def _rows():
     words = ["New", "york", "the", "of", "ÉTÉ", "été", "a\u00a0b", "x|y", "日本", "-", "c"]
     text = lambda n: "".join(r.choice(words) + r.choice([" ", " ", "  ", "\t", ", ", "\n", ".", "\x0b"]) for _ in range(n))
     rows = [(r.choice(["en", "en", "de", None]), text(r.randint(0, 60))) for _ in range(300)]
-    return [*rows, *[("en", "is one of the best and the most")] * 40, (None, None), ("en", ""), ("fr", "new york " * 5000), ("es", "once")]
+    return [*rows, *[("en", "is one of the best and the most")] * 40, (None, None), ("en", ""), ("fr", "new york " * 5000), ("es", "once"), ("l\nf", "once more")]
 
 
 @pytest.mark.parametrize("least,top", [(30, 2000), (8, 20)])
