@@ -4,14 +4,16 @@ Every function takes a series table ``[keys...,] month, kwh`` (one row per
 key and month present) and returns ``[keys...,] month, kwh, method`` for the
 ``h`` months after each key's last month.  ``keys=[]`` is the single network
 series.  The mean, seasonal-naive and given-weights Holt-Winters forecasts are
-pure Spark SQL; the fitted Holt-Winters runs a small NumPy fit per key through
-``applyInPandas``.  A key's monthly series is bounded by the calendar span of
+pure Spark SQL; the fitted Holt-Winters runs a NumPy fit over many keys at once
+in ``mapInPandas``.  A key's monthly series is bounded by the calendar span of
 the history, not by the data volume.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlens.operators import holt_winters
-from gridlens.operators.holt_winters import forecast as fit_and_forecast
+from gridlens.operators.holt_winters import forecasts as fit_and_forecast
 
 # The fit runs in Python workers; ship this code with the task instead of
 # requiring the package to be installed on every executor.
@@ -135,8 +137,8 @@ def forecast_holt_winters(series: DataFrame, h: int = HORIZON, keys: list[str] |
                           min_months: int = MIN_MONTHS) -> DataFrame:
     """Additive Holt-Winters with weights and start fitted to each key's history.
 
-    Keys with fewer than ``min_months`` present months give no rows.  The fit
-    runs per key in ``applyInPandas``; only keys with enough history are sent.
+    Keys with fewer than ``min_months`` present months give no rows, and only
+    keys with enough history are sent to the fit, which takes many at once.
     """
     keys = list(keys or [])
     group = keys or ["_one"]
@@ -145,7 +147,7 @@ def forecast_holt_winters(series: DataFrame, h: int = HORIZON, keys: list[str] |
     data = data.join(enough.select(*group), group, "left_semi").select(*group, "month", "kwh")
     # The fit is CPU-bound while the series are small: spread the keys over
     # every core with an explicit partition count, which adaptive execution
-    # does not coalesce, and which the grouped fit reuses without a shuffle.
+    # does not coalesce.
     spark = data.sparkSession
     parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     data = data.repartition(parts, *group)
@@ -154,23 +156,34 @@ def forecast_holt_winters(series: DataFrame, h: int = HORIZON, keys: list[str] |
                                             T.StructField("kwh", T.DoubleType()),
                                             T.StructField("method", T.StringType())])
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("month")
-        months = pd.to_datetime(pdf["month"]).dt.to_period("M")
-        first, last = months.iloc[0], months.iloc[-1]
-        n = (last - first).n + 1
-        y = np.full(n, np.nan)
-        y[[(m - first).n for m in months]] = pdf["kwh"].to_numpy(dtype=float)
-        fc = fit_and_forecast(y, h, min_months)
-        if fc is None:
-            return pd.DataFrame(columns=[f.name for f in out_schema.fields])
-        fut = [(last + k).to_timestamp().date() for k in range(1, h + 1)]
-        res = pd.DataFrame({"month": fut, "kwh": fc, "method": "holt_winters"})
-        for c in group:
-            res.insert(0, c, pdf[c].iloc[0])
-        return res[[f.name for f in out_schema.fields]]
-
-    out = data.groupBy(*group).applyInPandas(fit, out_schema)
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        """Forecasts of whole series, rows sorted by series and month."""
+        parts, series, ends = [g for _, g in pdf.groupby(group, dropna=False, sort=False)], [], []
+        for g in parts:
+            at = pd.to_datetime(g["month"])
+            at = (at.dt.year * 12 + at.dt.month - 1).to_numpy()
+            y = np.full(at[-1] - at[0] + 1, np.nan)
+            y[at - at[0]] = g["kwh"].to_numpy(dtype=float)
+            series.append(y)
+            ends.append(at[-1])
+        found = [(g, end, fc) for g, end, fc in zip(parts, ends, fit_and_forecast(series, h, min_months), strict=True) if fc is not None]
+        months = [date((end + k) // 12, (end + k) % 12 + 1, 1) for _, end, _ in found for k in range(1, h + 1)]
+        out = {c: np.repeat(np.array([g[c].iloc[0] for g, _, _ in found], dtype=object), h) for c in group}
+        return pd.DataFrame(out | {"month": months, "kwh": np.concatenate([np.zeros(0), *(fc for _, _, fc in found)]), "method": "holt_winters"})
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        left = None  # the rows of a series that the next batch may go on with
+        for pdf in batches:
+            pdf = pdf if left is None else pd.concat([left, pdf], ignore_index=True)
+            number = pdf.groupby(group, dropna=False, sort=False).ngroup()
+            ended = (number != number.iloc[-1]).to_numpy()
+            left = pdf[~ended]
+            if ended.any():
+                yield run(pdf[ended])
+        if left is not None:
+            yield run(left)
+
+    out = data.sortWithinPartitions(*group, "month").mapInPandas(fit, out_schema)
     return out.drop("_one") if not keys else out
 
 

@@ -11,11 +11,11 @@ The model, in error-correction form with a 12-month additive season:
 For fixed weights every one-step error is an affine function of the 14
 starting values (level, trend, 12 seasons), so the best start is a linear
 least-squares problem.  The weights (0 <= beta <= alpha <= 1, 0 <= gamma <=
-1 - alpha) are searched coarse to fine, all candidates of a stage at once as
-NumPy batches.  The series is standardised first, which keeps the fit
+1 - alpha) are searched coarse to fine, all candidates of many series at once
+as NumPy batches.  Each series is standardised first, which keeps the fit
 well-conditioned and makes a constant shift of the input shift the forecast.
 
-This runs inside Spark tasks (``applyInPandas``), one small series per call.
+This runs inside Spark tasks, some hundred small series per call.
 """
 
 from __future__ import annotations
@@ -25,57 +25,58 @@ import numpy as np
 PERIOD = 12
 
 
-def _grid(step: float, centre: np.ndarray | None = None, radius: float | None = None) -> np.ndarray:
-    """Feasible (alpha, beta, gamma) points on a grid, optionally in a box around ``centre``."""
-    if centre is None:
-        axes = [np.round(np.arange(0.0, 1.0 + step / 2, step), 10)] * 3
-    else:
-        axes = [np.clip(np.round(np.arange(c - radius, c + radius + step / 2, step), 10), 0.0, 1.0) for c in centre]
-        axes = [np.unique(a) for a in axes]
-    a, b, g = np.meshgrid(*axes, indexing="ij")
-    pts = np.stack([a.ravel(), b.ravel(), g.ravel()], axis=1)
-    ok = (pts[:, 1] <= pts[:, 0] + 1e-12) & (pts[:, 2] <= 1.0 - pts[:, 0] + 1e-12)
-    return pts[ok]
+FITS = 150  # candidates worked out at once: bounds the memory of a call
+
+
+def _feasible(pts: np.ndarray) -> np.ndarray:
+    """Whether the last axis (alpha, beta, gamma) holds allowed weights."""
+    alpha, beta, gamma = np.moveaxis(pts, -1, 0)
+    return (pts >= 0).all(axis=-1) & (alpha <= 1) & (beta <= alpha + 1e-12) & (gamma <= 1 - alpha + 1e-12)
+
+
+def _grid(step: float) -> np.ndarray:
+    """All allowed weights on a grid."""
+    axis = np.round(np.arange(0.0, 1.0 + step / 2, step), 10)
+    pts = np.stack(np.meshgrid(axis, axis, axis, indexing="ij"), axis=-1).reshape(-1, 3)
+    return pts[_feasible(pts)]
+
+
+def _around(centres: np.ndarray, step: float) -> np.ndarray:
+    """The 27 points one step or none from each centre: (series, centres, 3) to (series, candidates, 3)."""
+    moves = np.stack(np.meshgrid(*[(0.0, -step, step)] * 3, indexing="ij"), axis=-1).reshape(-1, 3)
+    return np.round(centres[:, :, None, :] + moves, 10).reshape(len(centres), -1, 3)
 
 
 def _propagate(z: np.ndarray, present: np.ndarray, params: np.ndarray):
-    """Affine error rows and final state for a batch of weight triples.
+    """Affine error rows and final state for a batch of series with a weight triple each.
 
-    Returns D (G, m, 14), d (G, m) with errors e = d - D @ x0 over the m
-    present months, and the final state as P (G, 14, 14), q (G, 14) with
-    x_n = P @ x0 + q.
+    ``z`` and ``present`` are (B, n).  Returns D (B, n, 14), d (B, n) with errors
+    e = d - D @ x0 (zero rows for gap months), and the final state as P (B, 14, 14),
+    q (B, 14) with x_n = P @ x0 + q.
     """
-    g_count = len(params)
-    alpha, beta, gamma = params[:, 0], params[:, 1], params[:, 2]
-    ab = alpha * beta
+    count, n = z.shape
     size = 2 + PERIOD
-    p = np.repeat(np.eye(size)[None], g_count, axis=0)
-    q = np.zeros((g_count, size))
-    rows, rhs = [], []
-    for t in range(len(z)):
+    state = np.zeros((size, size + 1, count))  # a row for each part of the state: its factors of x0, then q; series lie side by side
+    state[range(size), range(size)] = 1.0
+    errors = np.empty((n, size + 1, count))
+    here = present.T.astype(float)
+    alpha, gamma = here * params[:, 0], here * params[:, 2]
+    ab = alpha * params[:, 1]
+    for t in range(n):
         j = 2 + t % PERIOD
-        if present[t]:
-            c_p = p[:, 0, :] + p[:, 1, :] + p[:, j, :]
-            c_q = q[:, 0] + q[:, 1] + q[:, j]
-            e_q = z[t] - c_q
-            rows.append(c_p)
-            rhs.append(e_q)
-            new_lp = p[:, 0, :] + p[:, 1, :] - alpha[:, None] * c_p
-            new_lq = q[:, 0] + q[:, 1] + alpha * e_q
-            p[:, 1, :] -= ab[:, None] * c_p
-            q[:, 1] += ab * e_q
-            p[:, j, :] -= gamma[:, None] * c_p
-            q[:, j] += gamma * e_q
-            p[:, 0, :] = new_lp
-            q[:, 0] = new_lq
-        else:
-            p[:, 0, :] += p[:, 1, :]
-            q[:, 0] += q[:, 1]
-    return np.stack(rows, axis=1), np.stack(rhs, axis=1), p, q
+        state[0] += state[1]
+        error = np.add(state[0], state[j], out=errors[t])
+        error[size] -= z[:, t]
+        state[0] -= alpha[t] * error
+        state[1] -= ab[t] * error
+        state[j] -= gamma[t] * error
+        error *= here[t]
+    errors, state = np.ascontiguousarray(errors.transpose(2, 0, 1)), state.transpose(2, 0, 1)
+    return errors[:, :, :size], -errors[:, :, size], state[:, :, :size], state[:, :, size]
 
 
 def _profile_sse(z: np.ndarray, present: np.ndarray, params: np.ndarray) -> np.ndarray:
-    """Least SSE over the starting values, for each weight triple.
+    """Least SSE over the starting values, for each series with its weight triple.
 
     Normal equations with a tiny ridge, which picks the near-minimum-norm start
     along the one direction (level against season) the data cannot tell apart.
@@ -90,46 +91,60 @@ def _profile_sse(z: np.ndarray, present: np.ndarray, params: np.ndarray) -> np.n
     return np.einsum("gm,gm->g", r, r)
 
 
-def _best(z, present, pts, keep=1):
-    sse = _profile_sse(z, present, pts)
-    order = np.lexsort((np.arange(len(pts)), sse))
-    return pts[order[:keep]], sse[order[:keep]]
+def _best(z: np.ndarray, present: np.ndarray, pts: np.ndarray, keep: int = 1) -> np.ndarray:
+    """The ``keep`` best of each series' candidates ``pts`` (series, candidates, 3), best first."""
+    sse = np.full(pts.shape[:2], np.inf)
+    series, which = np.nonzero(_feasible(pts))
+    for a in range(0, len(series), FITS):
+        s, k = series[a:a + FITS], which[a:a + FITS]
+        sse[s, k] = _profile_sse(z[s], present[s], pts[s, k])
+    order = np.argsort(sse, axis=1, kind="stable")[:, :keep]
+    return np.take_along_axis(pts, order[:, :, None], axis=1)
 
 
 def fit_weights(z: np.ndarray, present: np.ndarray) -> np.ndarray:
-    """Weights minimising the profile SSE: a 0.1 grid, then finer boxes around the three leaders."""
-    leaders, _ = _best(z, present, _grid(0.1), keep=3)
-    cands = np.concatenate([_grid(0.025, c, 0.075) for c in leaders])
-    best, _ = _best(z, present, np.unique(cands, axis=0), keep=1)
-    for step, radius in ((0.005, 0.015), (0.001, 0.003)):
-        best, _ = _best(z, present, _grid(step, best[0], radius), keep=1)
-    return best[0]
+    """Weights minimising each series' profile SSE: a 0.1 grid, then ever smaller steps from the three leaders."""
+    leaders = _best(z, present, np.repeat(_grid(0.1)[None], len(z), axis=0), keep=3)
+    for step in (0.05, 0.025):
+        leaders = _best(z, present, _around(leaders, step), keep=3)
+    for step in (0.01, 0.005, 0.002, 0.001):
+        leaders = _best(z, present, _around(leaders[:, :1], step))
+    return leaders[:, 0]
 
 
-def forecast(y: np.ndarray, h: int, min_present: int = 2 * PERIOD) -> np.ndarray | None:
-    """Point forecasts for ``h`` months after a monthly series (NaN marks a gap month).
+def forecasts(series: list[np.ndarray], h: int, min_present: int = 2 * PERIOD) -> list[np.ndarray | None]:
+    """Point forecasts for ``h`` months after each monthly series (NaN marks a gap month).
 
-    Returns None when fewer than ``min_present`` months are present.
+    None for a series with fewer than ``min_present`` months present.
     """
+    out: list[np.ndarray | None] = [None] * len(series)
+    chosen = [i for i, y in enumerate(series) if h > 0 and (~np.isnan(y)).sum() >= min_present]
+    if not chosen:
+        return out
+    y = np.full((len(chosen), max(len(series[i]) for i in chosen)), np.nan)  # months after a series' end count as gaps
+    for row, i in enumerate(chosen):
+        y[row, :len(series[i])] = series[i]
     present = ~np.isnan(y)
-    if present.sum() < min_present or h <= 0:
-        return None
-    mu = float(np.mean(y[present]))
-    sd = float(np.std(y[present]))
-    sd = sd if sd > 0 else 1.0
-    z = np.where(present, (y - mu) / sd, 0.0)
-    params = fit_weights(z, present)[None]
-    d_mat, d_vec, p, q = _propagate(z, present, params)
-    x0, *_ = np.linalg.lstsq(d_mat[0], d_vec[0], rcond=1e-11)
-    state = p[0] @ x0 + q[0]
-    n = len(y)
-    k = np.arange(1, h + 1)
-    season = state[2 + (n + k - 1) % PERIOD]
-    return mu + sd * (state[0] + k * state[1] + season)
+    mu, sd = np.nanmean(y, axis=1), np.nanstd(y, axis=1)
+    sd[sd == 0] = 1.0
+    z = np.where(present, (y - mu[:, None]) / sd[:, None], 0.0)
+    params, k = fit_weights(z, present), np.arange(1, h + 1)
+    for row, i in enumerate(chosen):
+        n = len(series[i])
+        d_mat, d_vec, p, q = _propagate(z[row:row + 1, :n], present[row:row + 1, :n], params[row:row + 1])
+        x0, *_ = np.linalg.lstsq(d_mat[0], d_vec[0], rcond=1e-11)
+        state = p[0] @ x0 + q[0]
+        out[i] = mu[row] + sd[row] * (state[0] + k * state[1] + state[2 + (n + k - 1) % PERIOD])
+    return out
+
+
+def forecast(y: np.ndarray, h: int, min_present: int = 2 * PERIOD) -> np.ndarray | None:
+    """``forecasts`` for a single series."""
+    return forecasts([y], h, min_present)[0]
 
 
 def fitted_sse(y: np.ndarray, fc_params: np.ndarray) -> float:
     """Least SSE (in the series' own units) reachable with the given weights."""
     present = ~np.isnan(y)
     z = np.where(present, y, 0.0)
-    return float(_profile_sse(z, present, np.asarray(fc_params, dtype=float)[None])[0])
+    return float(_profile_sse(z[None], present[None], np.asarray(fc_params, dtype=float)[None])[0])

@@ -87,21 +87,27 @@ def test_fitted_holt_winters_follows_a_clean_season(spark):
     y = _seasonal(48)
     fc = HW.forecast(np.array(y), 12)
     want = _seasonal(60)[48:]
-    assert np.allclose(fc, want, rtol=1e-3)
+    assert np.allclose(fc, want, rtol=1e-6)
     sr = _series(spark, y)
     got = [r.kwh for r in sorted(FC.forecast_holt_winters(sr, 12).collect())]
     assert np.allclose(got, fc, rtol=1e-9)
 
 
-def test_fit_is_no_worse_than_the_given_weights():
-    rng = np.random.default_rng(1)
-    y = np.array(_seasonal(44)) + rng.normal(0, 5, 44)
-    present = np.ones(44, bool)
-    z = (y - y.mean()) / y.std()
-    best = HW.fit_weights(z, present)
-    sse_best = HW._profile_sse(z, present, best[None])[0]
-    sse_given = HW._profile_sse(z, present, np.array([[0.45, 0.1, 0.5]]))[0]
-    assert sse_best <= sse_given + 1e-12
+def test_fit_comes_within_a_hundredth_of_the_best_weights():
+    """The best of all weights on a fine grid, for noisy series of different lengths with gaps, a trend or nothing but noise."""
+    rng, series = np.random.default_rng(1), []
+    for k in range(12):
+        y = np.array(_seasonal(30 + 2 * k)) * (k % 3 > 0) + k * np.arange(30 + 2 * k) + np.cumsum(rng.normal(0, k, 30 + 2 * k)) + rng.normal(0, 5, 30 + 2 * k)
+        y[rng.choice(np.arange(1, len(y) - 1), k % 4, replace=False)] = np.nan
+        series.append(y)
+    grid = HW._grid(0.04)
+    for y, fc in zip(series, HW.forecasts(series, 12), strict=True):
+        present = ~np.isnan(y)
+        z = np.where(present, (y - np.nanmean(y)) / np.nanstd(y), 0.0)
+        every = HW._profile_sse(np.repeat(z[None], len(grid), 0), np.repeat(present[None], len(grid), 0), grid)
+        weights = HW.fit_weights(z[None], present[None])
+        assert HW._profile_sse(z[None], present[None], weights)[0] <= 1.01 * every.min() + 1e-9
+        assert np.allclose(fc, HW.forecast(y, 12), rtol=1e-6)  # alone or with others
 
 
 def test_many_series_in_parallel(spark):
@@ -113,6 +119,22 @@ def test_many_series_in_parallel(spark):
     assert len(by["b"]) == 12 and {r.kwh for r in by["b"]} == {5.0}
 
 
+def test_series_cut_by_batches_are_fitted_whole(spark):
+    rows = [(k, m, v + k) for k in range(40) for m, v in zip(_months(36), _seasonal(36), strict=True)]
+    sr = spark.createDataFrame(rows, "k int, month date, kwh double")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    try:
+        spark.conf.set(size, "50")
+        got = {(r.k, r.month): r.kwh for r in FC.forecast_holt_winters(sr, 12, ["k"]).collect()}
+    finally:
+        spark.conf.set(size, before)
+    want = HW.forecast(np.array(_seasonal(36)), 12)
+    assert len(got) == 40 * 12
+    for k in range(40):
+        assert np.allclose([v - k for (key, _), v in sorted(got.items(), key=lambda x: x[0][1]) if key == k], want, rtol=1e-6)
+
+
 @pytest.mark.parametrize("values", [[3, 9, 9, 1], [7]])
 def test_history_kpis(spark, values):
     sr = _series(spark, values)
