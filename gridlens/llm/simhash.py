@@ -100,16 +100,21 @@ def star(codes: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes[linked], codes[label[linked]]
 
 
+def blocks_for(codes: int, max_bits: int) -> int:
+    """Into how many blocks of bits the index cuts its codes: the fewest, two above ``max_bits`` at least, that leave unlike codes few common bands."""
+    return next(b for b in range(max_bits + 2, 65) if codes >> (64 * (b - max_bits) // b) < GROUP or b == min(max_bits + 6, 64))
+
+
 def near_links(codes: DataFrame, max_bits: int = MAX_BITS, blocks: int | None = None) -> DataFrame:
     """Links (a, b) that connect the distinct ``code`` values with at most ``max_bits`` differing bits.
 
     Nodes of the index meet where they share a band, unless the bits that each
     shares within itself already differ too much.  Links inside a pair of nodes
     come as stars, at most one for each code, so a large group of copies never
-    becomes all its pairs.  More ``blocks`` (default ``max_bits + 2``) store each
-    code more often and compare fewer; billions of documents want one or two more.
+    becomes all its pairs.  More ``blocks`` store each code more often and
+    compare fewer; their number follows that of the codes unless it is given.
     """
-    nodes = stored(gray_nodes(codes, max_bits, blocks or max_bits + 2), "index")
+    nodes = stored(gray_nodes(codes, max_bits, blocks or blocks_for(codes.count(), max_bits)), "index")
     a, b = nodes.alias("a"), nodes.alias("b")
     differ = F.col("a.pattern").bitwiseXOR(F.col("b.pattern")).bitwiseAND(F.col("a.mask")).bitwiseAND(F.col("b.mask"))
     met = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.value") == F.col("b.value")) & (F.col("a.first") <= F.col("b.first"))

@@ -76,6 +76,10 @@ def test_one_of_each_group_stays_whatever_its_id(spark, docs, empty):
     assert corpus_pipeline.keep_one_of_each_group(spark, empty, "").count() == 0
 
 
+def test_the_index_grows_with_the_codes():
+    assert [simhash.blocks_for(n, 4) for n in (0, 10**6, 10**8, 10**10, 10**12, 10**15)] == [6, 6, 6, 7, 8, 10]
+
+
 def test_index_finds_every_close_pair_in_a_crowd(spark):
     r = np.random.default_rng(6)
     flips = [int(np.bitwise_or.reduce(np.uint64(1) << r.integers(0, 64, r.integers(0, 6)).astype(np.uint64), initial=np.uint64(0))) for _ in range(700)]
