@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.operators import anomalies as A
 from gridlens.operators import panel as P
+from gridlens.operators import revisions as R
 from gridlens.operators import series as S
 from gridlens.operators.history import HOT_ROWS, settled, with_history
 from gridlens.plans.readings import PANEL_CTE, readings, readings_panel
@@ -60,6 +61,11 @@ def flags_from_unreadable_values(spark: SparkSession, tables_dir: str) -> DataFr
     return A.effect_of_unreadable(P.latest_deliveries(readings(spark, tables_dir)))
 
 
+def anomaly_report_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flags withdrawn, added or kept since each month's report, as late and corrected readings arrived."""
+    return R.flag_revisions(readings(spark, tables_dir))
+
+
 # DuckDB statements of the same results.
 HISTORY_CTE = PANEL_CTE + r""",
 hist AS (
@@ -136,3 +142,21 @@ SELECT reading_id, coalesce(a.meter, b.meter), coalesce(a.month, b.month), crite
        CASE WHEN b.meter IS NULL THEN 'false_alarm' ELSE 'hidden' END
 FROM (WITH {HISTORY_CTE} {_ALL_FLAGS}) a FULL JOIN (WITH {_READABLE_HISTORY_CTE} {_ALL_FLAGS}) b USING (reading_id, criterion)
 WHERE a.meter IS NULL OR b.meter IS NULL"""
+
+
+# Every report month as a history of its own, over what had been delivered by then; the year 9999 stands for today.
+_REPORTS_CTE = r"""
+reports AS (
+  SELECT DISTINCT make_date(year, month, 1) AS report FROM meter_readings WHERE year IS NOT NULL AND month BETWEEN 1 AND 12
+  UNION ALL SELECT DATE '9999-01-01'
+),
+seen AS (
+  SELECT d.* REPLACE (row(report, reading_id) AS reading_id,
+                      report || ' ' || nullif(regexp_replace(meter_no, '^\s+|\s+$', '', 'g'), '') AS meter_no)
+  FROM reports JOIN meter_readings d ON d.ingested_at < report + INTERVAL 2 MONTH
+)"""
+ANOMALY_REPORT_REVISIONS_SQL = f"""WITH {_REPORTS_CTE}, {HISTORY_CTE.replace("FROM meter_readings", "FROM seen")},
+found AS (SELECT DISTINCT meter[12:] AS meter, month, criterion, meter[:10] = '9999-01-01' AS now FROM flags
+          WHERE meter[:10] IN ('9999-01-01', CAST(month AS VARCHAR)))
+SELECT meter, month, criterion, CASE WHEN count(*) = 2 THEN 'kept' WHEN bool_or(now) THEN 'added' ELSE 'withdrawn' END AS status
+FROM found GROUP BY meter, month, criterion"""
