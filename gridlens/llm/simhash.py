@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.llm.texts import map_batches
+from gridlens.llm.texts import map_batches, small_side
 from gridlens.operators.components import connected_components
 from gridlens.session import stored
 
@@ -147,10 +147,11 @@ def near_groups(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BIT
     """
     marked = stored(fingerprints(docs, shingle), "fingerprints")
     codes = stored(marked.groupBy(F.col("fingerprint").alias("code")).agg(F.min("key").alias("low")), "codes")
-    groups = connected_components(near_links(codes.select("code"), max_bits, blocks))
-    named = codes.join(groups.withColumnRenamed("node", "code"), "code", "left").withColumn("component", F.coalesce("component", "code"))
-    lowest = named.groupBy("component").agg(F.min("low").alias("first"))
-    found = named.join(lowest, "component").select(F.col("code").alias("fingerprint"), "first")
+    groups = connected_components(near_links(codes.select("code"), max_bits, blocks)).withColumnRenamed("node", "code")
+    named = codes.join(groups, "code", "left")
+    lowest = small_side(named.where("component IS NOT NULL").groupBy("component").agg(F.min("low").alias("first")))
+    named = named.withColumn("component", F.coalesce("component", "code"))  # codes without links would else all meet under null
+    found = named.join(lowest, "component", "left").select(F.col("code").alias("fingerprint"), F.coalesce("first", "low").alias("first"))
     return marked.join(found, "fingerprint").select("key", "fingerprint", "first")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.llm.texts import small_side
+from gridlens.operators.ranking import numbered
 
 BEGINNINGS = (32, 256)  # a longer paragraph also gives digests of its first so many characters
 WIDTH = 8  # cells in each of the three thirds of a fingerprint
@@ -123,10 +124,9 @@ def with_next(docs: DataFrame, name: str) -> DataFrame:
     place = F.struct(F.coalesce("doc_id", F.lit(-(2**63))).alias("id"), F.xxhash64("text").alias("hash"))
     rows = docs.withColumn("_at", place).withColumn("_bucket", F.floor(F.col("_at.id") / BUCKET))
     whole = F.struct(*[F.col(f"`{c}`") for c in columns])
-    heads = rows.groupBy("_bucket").agg(F.max("_at").alias("_at"))
-    order = Window.orderBy(F.desc("_bucket"))
-    every = Window.partitionBy()
-    after = small_side(heads.select(F.coalesce(F.lag("_bucket").over(order), F.min("_bucket").over(every)).alias("_before"), "_at"))
+    heads = numbered(rows.groupBy("_bucket").agg(F.max("_at").alias("_at")), [F.desc("_bucket")])
+    before = heads.select(F.col("_bucket").alias("_before"), ((F.col("place") + 1) % F.col("places")).alias("place"))
+    after = small_side(heads.join(before, "place").select("_before", "_at"))
     firsts = rows.join(after, "_at").select(F.col("_before").alias("_bucket"), whole.alias("_first")).dropDuplicates(["_bucket"])
     inside = rows.withColumn(name, F.lead(whole).over(Window.partitionBy("_bucket").orderBy(F.desc("_at"))))
     return inside.join(firsts, "_bucket", "left").select(*columns, F.coalesce(name, "_first").alias(name))

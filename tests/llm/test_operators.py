@@ -240,6 +240,14 @@ def test_fingerprints_tell_the_share_in_common(docs, empty):
     assert sketch.fingerprint_versions(empty).count() == 0
 
 
+def test_the_next_document_is_found_across_sparse_ids(spark):
+    ids = [*range(0, 600), *range(1_000, 90_000, 700), -5, None]
+    docs = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string").repartition(4)
+    after = {r.doc_id: r.next.doc_id for r in sketch.with_next(docs, "next").collect()}
+    order = [*sorted((i for i in ids if i is not None), reverse=True), None]
+    assert after == dict(zip(order, order[1:] + order[:1], strict=True))
+
+
 def test_line_dedup_leaves_the_first_copy(spark, empty):
     passage = "\n".join(f"line {i} of a passage that two documents share word by word" for i in range(6))
     rows = [(1, f"own start\n{passage}\nown end"), (2, passage), (3, f"other words\n{passage}\nlast words"), (4, "own start"), (5, None), (5, ""), (None, passage), (6, f"{passage}\n{passage}")]
