@@ -65,3 +65,11 @@ j AS (SELECT rd.reading_id, rd.meter, rd.month, rd.kwh, st.event_at, st.event_ty
       FROM rd JOIN st ON st.meter_id = rd.meter_id AND st.event_at < rd.read_at
       QUALIFY row_number() OVER (PARTITION BY rd.reading_id ORDER BY st.event_at DESC, st.event_id DESC) = 1)
 SELECT reading_id, meter, month, kwh, event_at AS disconnected_at FROM j WHERE event_type = 'disconnect'"""
+
+METER_REPLACEMENT_CHAINS_SQL = f"""WITH RECURSIVE {EVENTS_CTE},
+links AS (SELECT detail.old_meter_no AS a, meter_no AS b FROM ev JOIN meters USING (meter_id)
+          WHERE event_type = 'replacement' AND detail.old_meter_no IS NOT NULL AND meter_no IS NOT NULL),
+both_ways AS (SELECT a, b FROM links UNION SELECT b, a FROM links),
+reached AS (SELECT a AS meter_no, a AS other FROM both_ways
+            UNION SELECT r.meter_no, l.b FROM reached r JOIN both_ways l ON r.other = l.a)
+SELECT meter_no, min(other) AS chain_id, count(*) AS chain_size FROM reached GROUP BY meter_no"""

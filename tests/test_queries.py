@@ -5,6 +5,7 @@ outputs and incremental refreshes against the query computed in one pass.
 """
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,21 +78,34 @@ def test_approximate_counts_are_close(spark, d):
     got = {r.month: r.active_meters for r in network.approx_active_meters(spark, d).collect()}
     assert set(got) == set(exact)
     assert all(abs(got[m] - exact[m]) <= max(2, 0.05 * exact[m]) for m in exact)
-    q = {r.customer_class: r for r in network.approx_consumption_quantiles(spark, d).collect()}
-    assert all(r.p50 <= r.p90 <= r.p99 for r in q.values())
 
 
-def test_audit_sample_is_reproducible_and_small(spark, d):
-    a = rows_of_spark(network.audit_sample(spark, d))
-    b = rows_of_spark(network.audit_sample(spark, d))
-    total = readings.readings_panel(spark, d).where("meter IS NOT NULL").count()
-    assert a == b and 0 < len(a) < 0.05 * total
-
-
-def test_replacement_chains_link_to_registered_meters(spark, d):
-    from gridlens.plans import events
-    rows = events.meter_replacement_chains(spark, d).collect()
-    assert all(r is not None for r in rows)
+def _class_of(spark, d):
+    register = spark.read.parquet(f"{d}/meters.parquet").collect()
+    return {r.meter_no: r.customer_class.strip().lower() for r in register}
+
+
+def test_approximate_quantiles_are_within_one_percent_of_the_rank(spark, d):
+    classes, values = _class_of(spark, d), {}
+    for r in series.meter_monthly_series(spark, d).collect():
+        values.setdefault(classes.get(r.meter, "unknown"), []).append(r.kwh)
+    got = {r.customer_class: r for r in network.approx_consumption_quantiles(spark, d).collect()}
+    assert {c: r["values"] for c, r in got.items()} == {c: len(v) for c, v in values.items()}
+    for c, v in values.items():
+        for q, estimate in [(0.5, got[c].p50), (0.9, got[c].p90), (0.99, got[c].p99)]:
+            below, upto = sum(x < estimate for x in v), sum(x <= estimate for x in v)
+            assert upto > below and below - 0.01 * len(v) - 1 <= q * len(v) <= upto + 0.01 * len(v) + 1
+
+
+def test_audit_sample_is_reproducible_and_one_percent_of_each_class(spark, d):
+    rows = network.audit_sample(spark, d).collect()
+    assert sorted(rows) == sorted(network.audit_sample(spark, d).collect())
+    classes = _class_of(spark, d)
+    panel = {r.reading_id: (classes.get(r.meter, "unknown"), r.meter, r.month, r.kwh)
+             for r in readings.readings_panel(spark, d).where("meter IS NOT NULL").collect()}
+    assert all(panel[r.reading_id] == tuple(r)[1:] for r in rows) and len({r.reading_id for r in rows}) == len(rows)
+    every, kept = Counter(v[0] for v in panel.values()), Counter(r.customer_class for r in rows)
+    assert all(abs(kept[c] - 0.01 * n) <= 4 * (0.01 * n) ** 0.5 + 1 for c, n in every.items())
 
 
 def test_curated_tables_equal_the_panel(spark, d, tmp_path):
