@@ -136,9 +136,10 @@ def _told(spans: list[Span]) -> str:
 def find_pii(docs: DataFrame, model: crf.Crf) -> DataFrame:
     """Personal data of every row of ``docs`` (doc_id, text): counts of each kind, ``base_sha256`` and ``spans``.
 
-    ``spans`` lists kind:start:end of all finds, and ``base_sha256`` is the hash
-    of that list for those of the patterns alone.  The model adds what looks
-    like a kind from its shape and neighbours but is written in another way.  Null is an empty text.
+    ``spans`` lists kind:start:end of all finds.  The counts are those of the
+    patterns alone, and ``base_sha256`` is the hash of their list.  The model adds
+    to ``spans`` what looks like a kind from its shape and neighbours but is
+    written in another way.  Null is an empty text.
     """
     def find(b: pa.RecordBatch) -> pa.RecordBatch:
         texts = b.column("text").fill_null("")
@@ -154,8 +155,8 @@ def find_pii(docs: DataFrame, model: crf.Crf) -> DataFrame:
         for i, text, (found, runs), a in zip(at, some, cut, ends, strict=False):
             base[i] = pattern_spans(text)
             spans[i] = base[i] + _more(text, found, runs, labels[a:a + len(found)], base[i])
-        kinds = np.array([s[0] for x in spans for s in x], dtype=int)
-        many = sums(np.eye(len(KINDS), dtype=int)[kinds], np.cumsum([0, *map(len, spans)]))
+        kinds = np.array([s[0] for x in base for s in x], dtype=int)
+        many = sums(np.eye(len(KINDS), dtype=int)[kinds], np.cumsum([0, *map(len, base)]))
         return pa.RecordBatch.from_pydict({
             "doc_id": b.column("doc_id"), **{f"n_{k}": many[:, i] for i, k in enumerate(KINDS)},
             "base_sha256": [hashlib.sha256(_told(x).encode()).hexdigest() for x in base], "spans": [_told(x) for x in spans],

@@ -136,6 +136,13 @@ def test_personal_data_in_forms_the_patterns_miss(spark):
     assert found == {i: ",".join(f"{pii.KINDS[k]}:{a}:{b}" for k, a, b in spans) for i, (_, spans) in enumerate(lines)}
 
 
+def test_counts_of_personal_data_are_those_of_the_patterns(spark):
+    text = "ask ann@example.org or call 555-123-4567 soon"  # made up; the patterns miss the phone number
+    row = pii.find_pii(spark.createDataFrame([(1, text)], "doc_id long, text string"), pii.train_pii_model()).head()
+    assert row.spans == "email:4:19,phone:28:40"
+    assert (row.n_email, row.n_ip, row.n_card, row.n_phone) == (1, 0, 0, 0)
+
+
 def test_quality_rules_count_and_reject(docs, empty):
     model = quality_rules.train_line_model(docs.withColumn("quality", (F.col("doc_id") % 2).cast("int")))
     for r in quality_rules.quality_rules(docs, model, carry=True).collect():
