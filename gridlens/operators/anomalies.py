@@ -35,12 +35,16 @@ def previous_reading(history: DataFrame) -> DataFrame:
 
 
 def rolling_robust_stats(history: DataFrame, min_rows: int = MIN_FRAME_ROWS) -> DataFrame:
-    """Median, MAD and robust z of each reading's trailing frame."""
+    """Median, MAD and robust z of each reading's trailing frame.
+
+    The statistics come out of an ``explode`` of one element: Spark would work a
+    plain column out again wherever z is used.
+    """
     n = F.size("frame")
     stats = F.when(n >= min_rows, median_and_mad(F.col("frame")))
     return history.select(
         "reading_id", "meter", "month", "kwh", "prev_kwh",
-        n.cast("int").alias("frame_rows"), stats.alias("_s"),
+        n.cast("int").alias("frame_rows"), F.explode(F.array(stats)).alias("_s"),
     ).select(
         "reading_id", "meter", "month", "kwh", "prev_kwh", "frame_rows",
         F.col("_s.median").alias("median"), F.col("_s.mad").alias("mad"),

@@ -114,3 +114,10 @@ def test_flags_by_feeder_share(spark):
         (1, "AL-01", dt.date(2024, 1, 1), "robust_z", 3, 2, 2 / 3),
         (None, None, dt.date(2024, 1, 1), "abrupt_change", 1, 1, 1.0),
     ]
+
+
+def test_frame_statistics_are_worked_out_once_for_all_rules(spark):
+    """However often the rules use z, a row's frame is sorted once."""
+    history = spark.range(1).selectExpr("id AS reading_id", "'m' AS meter", "DATE '2024-01-01' AS month", "1D AS kwh", "1D AS prev_kwh", "array(rand()) AS frame")
+    plan = A.anomaly_flags(history)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sort_array(frame") == 1
