@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.session import checkpoint_root
+from gridlens.session import stored
 
 HOT_ROWS = 20_000
 """Meters with more rows than this take the bucketed path."""
@@ -65,9 +65,8 @@ def _bucketed(rows: DataFrame, frame: int) -> DataFrame:
 
 
 def settled(panel: DataFrame) -> DataFrame:
-    """``panel`` as a checkpoint in the shared folder, for readers that take it more than once."""
-    checkpoint_root(panel.sparkSession)
-    return panel.checkpoint()
+    """``panel`` written to the shared folder, for readers that take it more than once and often need few of its columns."""
+    return stored(panel, "panel")
 
 
 def with_history(panel: DataFrame, frame: int = 12, hot_rows: int = HOT_ROWS, is_settled: bool = False) -> DataFrame:
@@ -77,11 +76,12 @@ def with_history(panel: DataFrame, frame: int = 12, hot_rows: int = HOT_ROWS, is
     it, oldest first.  Rows with a null meter are left out.
     """
     # The split reads the rows several times (meter sizes, both paths, the
-    # bucket tails); a checkpoint in the shared folder makes those reads scan
-    # one written copy instead of rebuilding the panel from raw deliveries.
+    # bucket tails); a copy in the shared folder makes those reads scan
+    # written rows instead of rebuilding the panel from raw deliveries.
     rows = panel.where(F.col("meter").isNotNull())
     rows = rows if is_settled else settled(rows)
-    hot = rows.groupBy("meter").count().where(F.col("count") > hot_rows).select("meter")
+    # Stored, the few hot meters have a known size: Spark sends them to the rows and shuffles only for the windows.
+    hot = stored(rows.groupBy("meter").count().where(F.col("count") > hot_rows).select("meter"), "hot-meters")
     cold_rows = rows.join(hot, "meter", "left_anti")
     hot_rows_df = rows.join(hot, "meter", "left_semi")
     return _plain(cold_rows, frame).unionByName(_bucketed(hot_rows_df, frame))
