@@ -4,7 +4,7 @@ import pytest
 
 from gridlens.operators import report as R
 from gridlens.plans import jobs
-from gridlens.sources.files import read_delivered
+from gridlens.sources.files import MOST_COLUMNS, _most_columns, read_delivered
 
 FILES = {
     "a.csv": 'mes_dt,criterio\n2024-03-01,caída\n2024-03-02,"two\nlines"\n,x\n'.encode(),
@@ -39,3 +39,16 @@ def test_files_without_what_the_report_needs_are_errors(spark, tmp_path, content
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
         jobs.flag_files_report(spark, f"{tmp_path}/none")
+
+
+def test_files_are_parsed_with_no_more_columns_than_their_headers_have(spark, tmp_path):
+    assert _most_columns(spark, _folder(tmp_path, FILES)) == 4
+    rows = read_delivered(spark, str(tmp_path))
+    assert "c3" in (plan := rows._jdf.queryExecution().toString()) and "c4" not in plan
+    assert {len(r.fields) for r in rows.collect()} == {MOST_COLUMNS + 1}
+
+
+def test_a_header_over_several_lines_keeps_all_its_columns(spark, tmp_path):
+    content = b'\n"the\nnote",a,b,criterio,mes_dt\nx,1,2,r,2024-05-01\n'
+    rows = read_delivered(spark, _folder(tmp_path, {"f.csv": content})).collect()
+    assert [r.fields[:5] for r in rows] == [["x", "1", "2", "r", "2024-05-01"]]
