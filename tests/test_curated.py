@@ -59,6 +59,24 @@ def test_a_refresh_stopped_while_it_writes_is_done_again(spark, odd):
             assert rows_of_spark(C.refresh(spark, root, "counts", "meter", count)) == rows_of_spark(want)
 
 
+@pytest.mark.parametrize("key", ["meter", "month"])
+def test_small_and_large_batches_touch_the_same_rows(spark, key):
+    """Made-up deliveries: reading 1 moves to another meter and month, 2 loses its month, 3 arrives late, 4 is new; 5 and 6 stay."""
+    def rows(day, *readings):
+        return spark.createDataFrame([(i, m, 2024, month, "5", None, "actual", day) for i, m, month in readings],
+                                     "reading_id long, meter_no string, year int, month int, consumption_kwh string, read_at timestamp_ntz, read_type string, batch_id long"
+                                     ).withColumn("ingested_at", F.lit(f"2024-09-0{day}").cast("timestamp_ntz"))
+    old = rows(5, (1, "a", 1), (2, "b", 2), (3, "c", 3), (5, "a", 1), (6, "z", 9))
+    new = rows(6, (1, "d", 4), (2, "b", 13), (4, "e", 5)).unionByName(rows(4, (3, "c", 6)))
+    large, small = (C.touched_panel(old, new, key, part) for part in (10 ** 9, 0))
+    assert rows_of_spark(large[1]) == rows_of_spark(small[1])
+    want = {"meter": set("abcde"), "month": {1, 2, 3, 4, 5}}[key]
+    for touched, panel in (large, small):
+        found = {r[0] if key == "meter" else r[0].month for r in touched.collect()}
+        assert found - ({6} if key == "month" else set()) == want
+        assert {r.reading_id for r in panel.collect()} == {1, 3, 4, 5}
+
+
 def test_a_repeated_load_merges_nothing(spark, odd):
     root, merged = work_dir(spark, "t"), []
     C.load_in_chunks(odd, root)
