@@ -79,3 +79,13 @@ def test_numbering_has_no_gaps(spark):
         own = [y[1] for y in order if y[0] == x.g]
         assert own[x.place] == x.i and x.places == len(own)
     assert numbered(df.limit(0), ["i"]).count() == 0
+
+
+def test_delivered_days_are_summed_before_they_are_shuffled(spark):
+    day = lambda at, *kwh: (1, 7, date(2024, 1, 1), datetime(2024, 1, at), list(kwh))
+    load = spark.createDataFrame([day(2, 1.0, None, 2.5), day(3, 4.0, -1.0, float("inf"), 0.5), day(3, 4.0, -1.0, float("inf"), 0.5)],
+                                 "load_meter_id long, feeder_id long, load_date date, received_at timestamp_ntz, hourly_kwh array<double>")
+    sent = L.energy_sent(load)
+    assert [(r.feeder_id, r.supplied_kwh, r.hours, r.load_meters) for r in sent.collect()] == [(7, 4.5, 2, 1)]
+    aggregates = [line for line in sent._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in line]
+    assert aggregates and not any("hourly_kwh" in line for line in aggregates)
