@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.functions.robust import median_and_mad
+from gridlens.functions.robust import with_median_and_mad
 from gridlens.functions.text import DECIMAL_PATTERN, strip_ws
 from gridlens.operators.history import HOT_ROWS, settled, with_history
 from gridlens.operators.panel import normalize
@@ -34,22 +34,12 @@ def previous_reading(history: DataFrame) -> DataFrame:
     return history.select("reading_id", "meter", "month", "kwh", "prev_kwh", change.alias("change"))
 
 
-def rolling_robust_stats(history: DataFrame, min_rows: int = MIN_FRAME_ROWS) -> DataFrame:
-    """Median, MAD and robust z of each reading's trailing frame.
-
-    The statistics come out of an ``explode`` of one element: Spark would work a
-    plain column out again wherever z is used.
-    """
-    n = F.size("frame")
-    stats = F.when(n >= min_rows, median_and_mad(F.col("frame")))
-    return history.select(
-        "reading_id", "meter", "month", "kwh", "prev_kwh",
-        n.cast("int").alias("frame_rows"), F.explode(F.array(stats)).alias("_s"),
-    ).select(
-        "reading_id", "meter", "month", "kwh", "prev_kwh", "frame_rows",
-        F.col("_s.median").alias("median"), F.col("_s.mad").alias("mad"),
-        F.when(F.col("_s.mad") > 0,
-               (F.col("kwh") - F.col("_s.median")) / (F.lit(MAD_SCALE) * F.col("_s.mad"))).alias("z"),
+def rolling_robust_stats(history: DataFrame, min_rows: int = MIN_FRAME_ROWS, frame_rows: int = FRAME_ROWS) -> DataFrame:
+    """Median, MAD and robust z of each reading's trailing frame of at most ``frame_rows`` rows."""
+    stats = with_median_and_mad(history.select("reading_id", "meter", "month", "kwh", "prev_kwh", "frame"), "frame", frame_rows, min_rows)
+    return stats.select(
+        "reading_id", "meter", "month", "kwh", "prev_kwh", F.size("frame").cast("int").alias("frame_rows"), "median", "mad",
+        F.when(F.col("mad") > 0, (F.col("kwh") - F.col("median")) / (F.lit(MAD_SCALE) * F.col("mad"))).alias("z"),
     )
 
 

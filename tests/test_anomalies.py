@@ -121,3 +121,9 @@ def test_frame_statistics_are_worked_out_once_for_all_rules(spark):
     history = spark.range(1).selectExpr("id AS reading_id", "'m' AS meter", "DATE '2024-01-01' AS month", "1D AS kwh", "1D AS prev_kwh", "array(rand()) AS frame")
     plan = A.anomaly_flags(history)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("sort_array(frame") == 1
+
+
+def test_frame_statistics_need_no_lambda(spark):
+    """Spark interprets lambdas element by element, which took most of the time over long histories."""
+    history = spark.range(1).selectExpr("id AS reading_id", "'m' AS meter", "DATE '2024-01-01' AS month", "1D AS kwh", "1D AS prev_kwh", "array(rand()) AS frame")
+    assert "lambda" not in A.rolling_robust_stats(history)._jdf.queryExecution().optimizedPlan().toString()
