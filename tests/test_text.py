@@ -37,3 +37,9 @@ def test_exact_sum_is_order_free(spark):
     a = spark.createDataFrame(vals, "x double").repartition(3).agg(exact_sum("x")).first()[0]
     b = spark.createDataFrame(vals[::-1], "x double").coalesce(1).agg(exact_sum("x")).first()[0]
     assert a == b == 0.6
+
+
+def test_every_kind_of_white_space_is_trimmed_without_a_pattern(spark):
+    df = spark.createDataFrame([(" \t\n\x0b\f\ra b\r\f\x0b\n\t ",)], "c string").select(strip_ws("c").alias("c"))
+    assert df.first().c == "a b"
+    assert "regexp" not in df._jdf.queryExecution().analyzed().toString()
