@@ -32,6 +32,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 HORIZON = 12
 MIN_MONTHS = 24
+FIT_ROWS = 200_000  # months of history fitted in one call
 
 
 def one_month() -> F.Column:
@@ -172,16 +173,19 @@ def forecast_holt_winters(series: DataFrame, h: int = HORIZON, keys: list[str] |
         return pd.DataFrame(out | {"month": months, "kwh": np.concatenate([np.zeros(0), *(fc for _, _, fc in found)]), "method": "holt_winters"})
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        left = None  # the rows of a series that the next batch may go on with
+        held = []  # the rows not fitted yet; the last series may go on in the next batch
         for pdf in batches:
-            pdf = pdf if left is None else pd.concat([left, pdf], ignore_index=True)
+            held.append(pdf)
+            if sum(map(len, held)) < FIT_ROWS:
+                continue
+            pdf = pd.concat(held, ignore_index=True)
             number = pdf.groupby(group, dropna=False, sort=False).ngroup()
             ended = (number != number.iloc[-1]).to_numpy()
-            left = pdf[~ended]
+            held = [pdf[~ended]]
             if ended.any():
                 yield run(pdf[ended])
-        if left is not None:
-            yield run(left)
+        if held:
+            yield run(pd.concat(held, ignore_index=True))
 
     out = data.sortWithinPartitions(*group, "month").mapInPandas(fit, out_schema)
     return out.drop("_one") if not keys else out

@@ -11,11 +11,14 @@ The model, in error-correction form with a 12-month additive season:
 For fixed weights every one-step error is an affine function of the 14
 starting values (level, trend, 12 seasons), so the best start is a linear
 least-squares problem.  The weights (0 <= beta <= alpha <= 1, 0 <= gamma <=
-1 - alpha) are searched coarse to fine, all candidates of many series at once
-as NumPy batches.  Each series is standardised first, which keeps the fit
-well-conditioned and makes a constant shift of the input shift the forecast.
-
-This runs inside Spark tasks, some hundred small series per call.
+1 - alpha) are first ranked on a grid with the gaps filled in: then the errors
+are the same matrix for all series of a length, so each grid point is one matrix
+product for many series.  From the lowest hollows of the grid, a few damped
+Gauss-Newton steps on the exact errors lead to the minimum.  Each series is standardised
+first, which keeps the fit well-conditioned and makes a constant shift of the
+input shift the forecast.
+
+This runs inside Spark tasks, some thousand small series per call.
 """
 
 from __future__ import annotations
@@ -23,9 +26,10 @@ from __future__ import annotations
 import numpy as np
 
 PERIOD = 12
-
-
-FITS = 150  # candidates worked out at once: bounds the memory of a call
+FITS = 200  # candidates worked out at once: bounds the memory of a call
+RANKED = 64  # series ranked on the grid at once, for the same reason
+STARTS = 4  # grid points from which each series is fitted
+STEPS = 8
 
 
 def _feasible(pts: np.ndarray) -> np.ndarray:
@@ -41,12 +45,6 @@ def _grid(step: float) -> np.ndarray:
     return pts[_feasible(pts)]
 
 
-def _around(centres: np.ndarray, step: float) -> np.ndarray:
-    """The 27 points one step or none from each centre: (series, centres, 3) to (series, candidates, 3)."""
-    moves = np.stack(np.meshgrid(*[(0.0, -step, step)] * 3, indexing="ij"), axis=-1).reshape(-1, 3)
-    return np.round(centres[:, :, None, :] + moves, 10).reshape(len(centres), -1, 3)
-
-
 def _propagate(z: np.ndarray, present: np.ndarray, params: np.ndarray):
     """Affine error rows and final state for a batch of series with a weight triple each.
 
@@ -75,41 +73,119 @@ def _propagate(z: np.ndarray, present: np.ndarray, params: np.ndarray):
     return errors[:, :, :size], -errors[:, :, size], state[:, :, :size], state[:, :, size]
 
 
-def _profile_sse(z: np.ndarray, present: np.ndarray, params: np.ndarray) -> np.ndarray:
-    """Least SSE over the starting values, for each series with its weight triple.
+def _residuals(z: np.ndarray, present: np.ndarray, params: np.ndarray) -> np.ndarray:
+    """One-step errors from the best starting values, for each series with its weight triple.
 
     Normal equations with a tiny ridge, which picks the near-minimum-norm start
     along the one direction (level against season) the data cannot tell apart.
     """
-    d_mat, d_vec, _, _ = _propagate(z, present, params)
-    d_t = d_mat.transpose(0, 2, 1)
-    gram = d_t @ d_mat
-    rhs = d_t @ d_vec[:, :, None]
-    ridge = 1e-10 * np.trace(gram, axis1=1, axis2=2)[:, None, None] + 1e-300
-    x0 = np.linalg.solve(gram + ridge * np.eye(gram.shape[1])[None], rhs)
-    r = d_vec - (d_mat @ x0)[:, :, 0]
+    out = np.empty(z.shape)
+    for a in range(0, len(z), FITS):
+        at = slice(a, a + FITS)
+        d_mat, d_vec, _, _ = _propagate(z[at], present[at], params[at])
+        d_t = d_mat.transpose(0, 2, 1)
+        gram = d_t @ d_mat
+        ridge = 1e-10 * np.trace(gram, axis1=1, axis2=2)[:, None, None] + 1e-300
+        x0 = np.linalg.solve(gram + ridge * np.eye(gram.shape[1])[None], d_t @ d_vec[:, :, None])
+        out[at] = d_vec - (d_mat @ x0)[:, :, 0]
+    return out
+
+
+def _profile_sse(z: np.ndarray, present: np.ndarray, params: np.ndarray) -> np.ndarray:
+    """Least SSE over the starting values, for each series with its weight triple."""
+    r = _residuals(z, present, params)
     return np.einsum("gm,gm->g", r, r)
 
 
-def _best(z: np.ndarray, present: np.ndarray, pts: np.ndarray, keep: int = 1) -> np.ndarray:
-    """The ``keep`` best of each series' candidates ``pts`` (series, candidates, 3), best first."""
-    sse = np.full(pts.shape[:2], np.inf)
-    series, which = np.nonzero(_feasible(pts))
-    for a in range(0, len(series), FITS):
-        s, k = series[a:a + FITS], which[a:a + FITS]
-        sse[s, k] = _profile_sse(z[s], present[s], pts[s, k])
-    order = np.argsort(sse, axis=1, kind="stable")[:, :keep]
-    return np.take_along_axis(pts, order[:, :, None], axis=1)
+def _filled(z: np.ndarray, present: np.ndarray) -> np.ndarray:
+    """``z`` with gap months from a trend and a season fitted to the others, plus what their neighbours are off by."""
+    out, t = z.copy(), np.arange(z.shape[1])
+    shape = np.c_[t + 1.0, t[:, None] % PERIOD == np.arange(PERIOD)]
+    known = present[:, :, None] * shape
+    gram = known.transpose(0, 2, 1) @ known + 1e-6 * np.eye(shape.shape[1])
+    usual = np.linalg.solve(gram, known.transpose(0, 2, 1) @ z[:, :, None])[:, :, 0] @ shape.T
+    for i in np.flatnonzero(~present.all(axis=1)):
+        gap, has = ~present[i], present[i]
+        out[i, gap] = usual[i, gap] + np.interp(t[gap], t[has], z[i, has] - usual[i, has])
+    return out
+
+
+def _ranked(z: np.ndarray, present: np.ndarray, grid: np.ndarray) -> np.ndarray:
+    """The ``STARTS`` points of ``grid`` to fit each series from, by the SSE once its gaps are filled: (series, starts).
+
+    Points below all their neighbours come first, as each may lead to a minimum of its own.
+
+    Errors ``e`` and values ``y`` are tied by ``y = K e + G x0``, where ``K`` holds what
+    an error adds to later months and ``G`` what the starting values do.
+    """
+    t = np.arange(z.shape[1])
+    lag = t[:, None] - t
+    alpha, beta, gamma = grid.T[:, :, None, None]
+    to_errors = np.linalg.inv(np.where(lag > 0, alpha * (1 + beta * lag) + gamma * (lag % PERIOD == 0), lag == 0))
+    start = to_errors @ np.c_[t + 1.0, t[:, None] % PERIOD == np.arange(PERIOD)]  # a level is equal seasons
+    lengths, out = len(t) - np.argmax(present[:, ::-1], axis=1), np.empty((len(z), STARTS), dtype=int)
+    apart = np.abs(grid[:, None] - grid).max(axis=2)
+    near = np.argsort(apart, axis=1, kind="stable")[:, :27]
+    near = np.where(np.take_along_axis(apart, near, axis=1) < 0.11, near, np.arange(len(grid))[:, None])
+    for n in np.unique(lengths):  # both matrices of a shorter series are the first rows and columns
+        basis, own = np.linalg.qr(start[:, :n])[0], np.flatnonzero(lengths == n)
+        for a in range(0, len(own), RANKED):
+            at = own[a:a + RANKED]
+            errors = to_errors[:, :n, :n] @ _filled(z[at, :n], present[at, :n]).T
+            errors -= basis @ (basis.transpose(0, 2, 1) @ errors)
+            sse = np.einsum("gnb,gnb->gb", errors, errors)
+            hollow = sse <= sse[near].min(axis=1)
+            out[at] = np.lexsort((sse, ~hollow), axis=0)[:STARTS].T
+    return out
+
+
+def _weights(u: np.ndarray) -> np.ndarray:
+    """Weights from alpha, beta as a share of alpha and gamma as a share of 1 - alpha, each free between 0 and 1."""
+    return np.stack([u[:, 0], u[:, 0] * u[:, 1], (1 - u[:, 0]) * u[:, 2]], axis=1)
+
+
+def _step(slope: np.ndarray, bend: np.ndarray, u: np.ndarray) -> np.ndarray:
+    """The step from ``u`` to the least value of a quadratic within 0 and 1, one coordinate after another."""
+    step = np.zeros_like(u)
+    for i in [0, 1, 2] * 15:
+        down = (slope[:, i] + np.einsum("bj,bj->b", bend[:, i], step)) / bend[:, i, i]
+        step[:, i] = np.clip(step[:, i] - down, -u[:, i], 1 - u[:, i])
+    return step
+
+
+def _refined(z: np.ndarray, present: np.ndarray, params: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and SSE after ``STEPS`` damped Gauss-Newton steps from ``params``; a step that doesn't help is not taken."""
+    alpha, beta, gamma = np.clip(params[:, 0], 0.03, 0.97), params[:, 1], params[:, 2]  # at 0 and 1 a share has no effect, so no slope
+    u = np.clip(np.stack([alpha, beta / alpha, gamma / (1 - alpha)], axis=1), 0, 1)
+    r, damping, on = _residuals(z, present, _weights(u)), np.full(len(z), 0.01), np.arange(len(z))
+    sse = np.einsum("gm,gm->g", r, r)
+    for _ in range(STEPS):
+        change = np.empty((len(on), z.shape[1], 3))
+        for i in range(3):
+            by, near = np.where(u[on, i] > 0.5, -0.01, 0.01), u[on]
+            near[:, i] += by
+            change[:, :, i] = (_residuals(z[on], present[on], _weights(near)) - r[on]) / by[:, None]
+        bend = change.transpose(0, 2, 1) @ change
+        own = np.einsum("bii->bi", bend)
+        bend = bend + (damping[on, None] * (own + 1e-3 * own.max(axis=1, keepdims=True)) + 1e-12)[:, :, None] * np.eye(3)
+        step = _step(np.einsum("bmi,bm->bi", change, r[on]), bend, u[on])
+        moves = np.abs(step).max(axis=1) > 1e-4
+        on = on[moves]  # the others have arrived
+        tried = np.clip(u[on] + step[moves], 0, 1)
+        r_tried = _residuals(z[on], present[on], _weights(tried))
+        sse_tried = np.einsum("gm,gm->g", r_tried, r_tried)
+        better = sse_tried < sse[on]
+        u[on[better]], r[on[better]], sse[on[better]] = tried[better], r_tried[better], sse_tried[better]
+        damping[on] *= np.where(better, 0.2, 10.0)
+    return _weights(u), sse
 
 
 def fit_weights(z: np.ndarray, present: np.ndarray) -> np.ndarray:
-    """Weights minimising each series' profile SSE: a 0.1 grid, then ever smaller steps from the three leaders."""
-    leaders = _best(z, present, np.repeat(_grid(0.1)[None], len(z), axis=0), keep=3)
-    for step in (0.05, 0.025):
-        leaders = _best(z, present, _around(leaders, step), keep=3)
-    for step in (0.01, 0.005, 0.002, 0.001):
-        leaders = _best(z, present, _around(leaders[:, :1], step))
-    return leaders[:, 0]
+    """Weights minimising each series' profile SSE."""
+    grid = _grid(0.1)
+    starts = grid[_ranked(z, present, grid).ravel()]
+    params, sse = _refined(np.repeat(z, STARTS, axis=0), np.repeat(present, STARTS, axis=0), starts)
+    return params.reshape(-1, STARTS, 3)[np.arange(len(z)), np.argmin(sse.reshape(-1, STARTS), axis=1)]
 
 
 def forecasts(series: list[np.ndarray], h: int, min_present: int = 2 * PERIOD) -> list[np.ndarray | None]:
@@ -129,12 +205,13 @@ def forecasts(series: list[np.ndarray], h: int, min_present: int = 2 * PERIOD) -
     sd[sd == 0] = 1.0
     z = np.where(present, (y - mu[:, None]) / sd[:, None], 0.0)
     params, k = fit_weights(z, present), np.arange(1, h + 1)
-    for row, i in enumerate(chosen):
-        n = len(series[i])
-        d_mat, d_vec, p, q = _propagate(z[row:row + 1, :n], present[row:row + 1, :n], params[row:row + 1])
-        x0, *_ = np.linalg.lstsq(d_mat[0], d_vec[0], rcond=1e-11)
-        state = p[0] @ x0 + q[0]
-        out[i] = mu[row] + sd[row] * (state[0] + k * state[1] + state[2 + (n + k - 1) % PERIOD])
+    for a in range(0, len(chosen), FITS):
+        d_mat, d_vec, p, q = _propagate(z[a:a + FITS], present[a:a + FITS], params[a:a + FITS])
+        for row, i in enumerate(chosen[a:a + FITS]):
+            x0, *_ = np.linalg.lstsq(d_mat[row], d_vec[row], rcond=1e-11)
+            state, n = p[row] @ x0 + q[row], len(series[i])
+            ahead = k - (z.shape[1] - n)  # the level has gone on to the end of the longest series
+            out[i] = mu[a + row] + sd[a + row] * (state[0] + ahead * state[1] + state[2 + (n + k - 1) % PERIOD])
     return out
 
 

@@ -110,6 +110,16 @@ def test_fit_comes_within_a_hundredth_of_the_best_weights():
         assert np.allclose(fc, HW.forecast(y, 12), rtol=1e-6)  # alone or with others
 
 
+def test_fit_tries_few_weights_for_each_series(monkeypatch):
+    """The cost of a fit is the number of weight triples it works out exactly."""
+    tried, propagate = [], HW._propagate
+    monkeypatch.setattr(HW, "_propagate", lambda z, present, params: tried.append(len(z)) or propagate(z, present, params))
+    rng = np.random.default_rng(2)
+    series = [np.array(_seasonal(48)) + np.cumsum(rng.normal(0, 5, 48)) + rng.normal(0, 5, 48) for _ in range(50)]
+    assert all(len(fc) == 12 for fc in HW.forecasts(series, 12))
+    assert sum(tried) <= 160 * len(series)
+
+
 def test_many_series_in_parallel(spark):
     a = _series(spark, _seasonal(30), key="a")
     b = _series(spark, [5.0] * 10, key="b")
