@@ -145,7 +145,8 @@ def forecast_holt_winters(series: DataFrame, h: int = HORIZON, keys: list[str] |
     group = keys or ["_one"]
     data = series if keys else series.withColumn("_one", F.lit(1))
     enough = data.groupBy(*group).agg(F.count("kwh").alias("_present")).where(F.col("_present") >= min_months)
-    data = data.join(enough.select(*group), group, "left_semi").select(*group, "month", "kwh")
+    at = (F.year("month") * 12 + F.month("month") - 1).alias("_at")
+    data = data.join(enough.select(*group), group, "left_semi").select(*group, at, "kwh")
     # The fit is CPU-bound while the series are small: spread the keys over
     # every core with an explicit partition count, which adaptive execution
     # does not coalesce.
@@ -159,17 +160,17 @@ def forecast_holt_winters(series: DataFrame, h: int = HORIZON, keys: list[str] |
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         """Forecasts of whole series, rows sorted by series and month."""
-        parts, series, ends = [g for _, g in pdf.groupby(group, dropna=False, sort=False)], [], []
-        for g in parts:
-            at = pd.to_datetime(g["month"])
-            at = (at.dt.year * 12 + at.dt.month - 1).to_numpy()
-            y = np.full(at[-1] - at[0] + 1, np.nan)
-            y[at - at[0]] = g["kwh"].to_numpy(dtype=float)
+        number = pdf.groupby(group, dropna=False, sort=False).ngroup().to_numpy()
+        first = np.flatnonzero(np.diff(number, prepend=-1))
+        at, kwh, series = pdf["_at"].to_numpy(), pdf["kwh"].to_numpy(dtype=float), []
+        last = np.append(first[1:], len(pdf)) - 1
+        for a, b in zip(first, last, strict=True):
+            y = np.full(at[b] - at[a] + 1, np.nan)
+            y[at[a:b + 1] - at[a]] = kwh[a:b + 1]
             series.append(y)
-            ends.append(at[-1])
-        found = [(g, end, fc) for g, end, fc in zip(parts, ends, fit_and_forecast(series, h, min_months), strict=True) if fc is not None]
+        found = [(a, at[b], fc) for a, b, fc in zip(first, last, fit_and_forecast(series, h, min_months), strict=True) if fc is not None]
         months = [date((end + k) // 12, (end + k) % 12 + 1, 1) for _, end, _ in found for k in range(1, h + 1)]
-        out = {c: np.repeat(np.array([g[c].iloc[0] for g, _, _ in found], dtype=object), h) for c in group}
+        out = {c: np.repeat(pdf[c].to_numpy(dtype=object)[np.array([a for a, _, _ in found], dtype=int)], h) for c in group}
         return pd.DataFrame(out | {"month": months, "kwh": np.concatenate([np.zeros(0), *(fc for _, _, fc in found)]), "method": "holt_winters"})
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -187,7 +188,7 @@ def forecast_holt_winters(series: DataFrame, h: int = HORIZON, keys: list[str] |
         if held:
             yield run(pd.concat(held, ignore_index=True))
 
-    out = data.sortWithinPartitions(*group, "month").mapInPandas(fit, out_schema)
+    out = data.sortWithinPartitions(*group, "_at").mapInPandas(fit, out_schema)
     return out.drop("_one") if not keys else out
 
 
