@@ -29,7 +29,7 @@ PERIOD = 12
 FITS = 200  # candidates worked out at once: bounds the memory of a call
 RANKED = 64  # series ranked on the grid at once, for the same reason
 STARTS = 4  # grid points from which each series is fitted
-STEPS = 8
+STEPS = 6
 
 
 def _feasible(pts: np.ndarray) -> np.ndarray:
@@ -183,9 +183,11 @@ def _refined(z: np.ndarray, present: np.ndarray, params: np.ndarray) -> tuple[np
 def fit_weights(z: np.ndarray, present: np.ndarray) -> np.ndarray:
     """Weights minimising each series' profile SSE."""
     grid = _grid(0.1)
-    starts = grid[_ranked(z, present, grid).ravel()]
-    params, sse = _refined(np.repeat(z, STARTS, axis=0), np.repeat(present, STARTS, axis=0), starts)
-    return params.reshape(-1, STARTS, 3)[np.arange(len(z)), np.argmin(sse.reshape(-1, STARTS), axis=1)]
+    moving = np.broadcast_to([[0.7, 0.7, 0.0], [1.0, 1.0, 0.0]], (len(z), 2, 3))  # a quickly changing trend, which filled gaps may hide
+    starts = np.concatenate([grid[_ranked(z, present, grid)], moving], axis=1)
+    each = starts.shape[1]
+    params, sse = _refined(np.repeat(z, each, axis=0), np.repeat(present, each, axis=0), starts.reshape(-1, 3))
+    return params.reshape(-1, each, 3)[np.arange(len(z)), np.argmin(sse.reshape(-1, each), axis=1)]
 
 
 def forecasts(series: list[np.ndarray], h: int, min_present: int = 2 * PERIOD) -> list[np.ndarray | None]:
