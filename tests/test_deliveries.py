@@ -4,7 +4,9 @@ import os
 
 from pyspark.sql import functions as F
 
+from gridlens.operators import curated as C
 from gridlens.operators import panel as P
+from gridlens.session import work_dir
 from tests.conftest import rows_of_spark, sf_dir
 
 
@@ -29,3 +31,10 @@ def test_a_long_list_of_readings_delivered_again_is_not_sent_to_every_task(spark
     want = rows_of_spark(P.readings_panel(rows))
     monkeypatch.setattr(P, "MOST_SENT", 0)
     assert rows_of_spark(P.readings_panel(rows)) == want
+
+
+def test_a_merged_batch_is_stored_as_delivered(spark):
+    root, df = work_dir(spark, "t"), _delivered(spark, (1, "1", "02-01"), (2, "1", "02-01"))
+    C.merge_batch(df.unionByName(df), root)
+    assert C.deliveries(spark, root).count() == 4
+    assert rows_of_spark(C.read_table(spark, root)) == rows_of_spark(P.readings_panel(df))
