@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridlens.operators.anomalies import FRAME_ROWS, anomaly_flags
 from gridlens.operators.history import HOT_ROWS, settled, with_history
-from gridlens.operators.panel import normalize
+from gridlens.operators.panel import normalize, split_by_deliveries
 
 REPORT_AFTER = 2  # months from the start of a month to its report
 _RAW = ["meter_no", "year", "month", "consumption_kwh", "read_at", "read_type"]
@@ -28,13 +28,14 @@ def versions(deliveries: DataFrame, report_after: int = REPORT_AFTER) -> DataFra
     reports the latest counts, and one that repeats the values before it starts
     no version.  Versions without a usable period or a meter are left out.
     """
-    since = F.add_months(F.trunc("ingested_at", "month"), 1 - report_after)
-    last = deliveries.groupBy("reading_id", since.alias("since")).agg(
-        F.max_by(F.struct(*_RAW, "batch_id", "ingested_at"), "ingested_at").alias("_d"))
+    since = F.add_months(F.trunc("ingested_at", "month"), 1 - report_after).alias("since")
+    once, more = split_by_deliveries(deliveries.select("reading_id", *_RAW, "batch_id", "ingested_at"))
+    last = more.groupBy("reading_id", since).agg(F.max_by(F.struct(*_RAW, "batch_id", "ingested_at"), "ingested_at").alias("_d"))
     in_turn = Window.partitionBy("reading_id").orderBy("since")
     values = F.struct(*[F.col(f"_d.{c}") for c in _RAW])
     changed = last.withColumn("_same", values.eqNullSafe(F.lag(values).over(in_turn))).where("NOT _same")
     rows = changed.withColumn("until", F.lead("since").over(in_turn)).select("reading_id", "since", "until", "_d.*")
+    rows = rows.unionByName(once.select("*", since, F.lit(None).cast("date").alias("until")))
     return normalize(rows, ["since", "until"]).where("meter IS NOT NULL").select(
         "reading_id", "since", "until", "meter", "month", "kwh", "read_at")
 

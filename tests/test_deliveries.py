@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from gridlens.operators import curated as C
 from gridlens.operators import panel as P
+from gridlens.operators import revisions as R
 from gridlens.session import work_dir
 from tests.conftest import rows_of_spark, sf_dir
 
@@ -38,3 +39,11 @@ def test_a_merged_batch_is_stored_as_delivered(spark):
     C.merge_batch(df.unionByName(df), root)
     assert C.deliveries(spark, root).count() == 4
     assert rows_of_spark(C.read_table(spark, root)) == rows_of_spark(P.readings_panel(df))
+
+
+def test_versions_of_readings_delivered_once_take_no_window(spark):
+    df = _delivered(spark, (1, "1", "02-01"), (2, "1", "02-01"), (2, "1", "05-01"), (3, "1", "02-01"), (3, "9", "05-01"))
+    versions = R.versions(df)
+    assert "Union" in versions._jdf.queryExecution().optimizedPlan().toString()
+    got = sorted((r.reading_id, r.kwh, r.since.month, r.until and r.until.month) for r in versions.collect())
+    assert got == [(1, 1.0, 1, None), (2, 1.0, 1, None), (3, 1.0, 1, 4), (3, 9.0, 4, None)]
