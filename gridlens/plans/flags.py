@@ -14,6 +14,7 @@ from gridlens.operators.history import settled
 from gridlens.operators.panel import latest_deliveries, normalize
 from gridlens.plans.anomalies import HISTORY_CTE
 from gridlens.plans.readings import readings, readings_panel
+from gridlens.session import stored
 from gridlens.sources.tables import table
 
 
@@ -74,7 +75,9 @@ def flags_confirmed_by_detector(spark: SparkSession, tables_dir: str) -> DataFra
     f = unique_flags(spark, tables_dir).select(
         "flag_id", strip_ws("meter_no").alias("meter"), F.trunc(parse_flag_date("mes_dt"), "month").alias("month")
     ).where(F.col("month").isNotNull())
-    det = A.detect(readings_panel(spark, tables_dir), focus_months=None).select("meter", "month").distinct()
+    flagged = stored(f.select("meter").distinct(), "flagged-meters")  # the rules look at each meter on its own
+    panel = readings_panel(spark, tables_dir).join(flagged, "meter", "left_semi")
+    det = A.detect(panel, focus_months=None).select("meter", "month").distinct()
     det = det.withColumn("confirmed", F.lit(True))
     return f.join(det, ["meter", "month"], "left").select(
         "flag_id", "meter", "month", F.coalesce("confirmed", F.lit(False)).alias("confirmed")
