@@ -111,7 +111,8 @@ def flag_cause_classification(spark: SparkSession, tables_dir: str) -> DataFrame
         "flag_id", strip_ws("meter_no").alias("meter"), F.trunc(parse_flag_date("mes_dt"), "month").alias("month"),
         R.normalize_criterion(F.col("criterio")).alias("criterion"),
     )
-    latest = settled(latest_deliveries(readings(spark, tables_dir)))
+    flagged = stored(f.select(F.col("meter").alias("flagged")).distinct(), "flagged-meters")  # others need no evidence
+    latest = settled(latest_deliveries(readings(spark, tables_dir)).join(flagged, strip_ws("meter_no") == F.col("flagged"), "left_semi"))
     return C.classify(
         f, S.register(table(spark, tables_dir, "meters")),
         C.event_evidence(table(spark, tables_dir, "meter_events")),

@@ -4,6 +4,7 @@ import os
 
 from gridlens.functions.text import strip_ws
 from gridlens.operators import anomalies as A
+from gridlens.operators import causes as C
 from gridlens.plans import flags
 from tests.conftest import sf_dir
 
@@ -18,3 +19,10 @@ def test_only_logged_meters_are_checked_by_the_detector(spark, monkeypatch):
     monkeypatch.setattr(A, "detect", lambda panel, **how: seen.append(panel) or detect(panel, **how))
     flags.flags_confirmed_by_detector(spark, small)
     assert {r.meter for r in seen[0].select("meter").distinct().collect()} <= _logged(spark, small)
+
+
+def test_only_flagged_meters_give_evidence(spark, monkeypatch):
+    small, seen, evidence = sf_dir("sf0.001"), [], C.reading_evidence
+    monkeypatch.setattr(C, "reading_evidence", lambda latest, series: seen.append(latest) or evidence(latest, series))
+    flags.flag_cause_classification(spark, small)
+    assert {r[0] for r in seen[0].select(strip_ws("meter_no")).distinct().collect()} <= _logged(spark, small)
