@@ -26,10 +26,14 @@ def consumption_history(archive: DataFrame, series: DataFrame, meters: DataFrame
     Readings count where both have a value, even at 0.  Archived values that fall
     on the same meter number and month are added.
     """
+    none = F.lit(None).cast("double")
     old = archived_months(archive).join(meters.select("meter_id", F.col("meter_no").alias("meter")), "meter_id")
-    old = old.groupBy("meter", "month").agg(exact_sum("kwh").alias("archived"))
-    return series.select("meter", "month", "kwh").join(old, ["meter", "month"], "full").select(
-        "meter", "month", F.coalesce("kwh", "archived").alias("kwh"), F.when(F.col("kwh").isNotNull(), "readings").otherwise("archive").alias("source"))
+    rows = series.select("meter", "month", "kwh", none.alias("archived")).unionByName(
+        old.select("meter", "month", none.alias("kwh"), F.col("kwh").alias("archived")))
+    # One aggregation of both: a join would sort each of them by meter and month, in far more memory.
+    both = rows.groupBy("meter", "month").agg(F.max("kwh").alias("kwh"), exact_sum("archived").alias("archived"))
+    return both.select("meter", "month", F.coalesce("kwh", "archived").alias("kwh"),
+                       F.when(F.col("kwh").isNotNull(), "readings").otherwise("archive").alias("source"))
 
 
 def demand_growth(history: DataFrame, meters: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import os
 from gridlens.functions.text import strip_ws
 from gridlens.operators import anomalies as A
 from gridlens.operators import causes as C
-from gridlens.plans import flags
+from gridlens.plans import feeders, flags
 from tests.conftest import sf_dir
 
 
@@ -26,3 +26,10 @@ def test_only_flagged_meters_give_evidence(spark, monkeypatch):
     monkeypatch.setattr(C, "reading_evidence", lambda latest, series: seen.append(latest) or evidence(latest, series))
     flags.flag_cause_classification(spark, small)
     assert {r[0] for r in seen[0].select(strip_ws("meter_no")).distinct().collect()} <= _logged(spark, small)
+
+
+def test_archive_and_readings_meet_in_one_aggregation(spark, monkeypatch):
+    seen, build = [], feeders.AR.consumption_history
+    monkeypatch.setattr(feeders.AR, "consumption_history", lambda *tables: seen.append(build(*tables)) or seen[-1])
+    feeders.consumption_history(spark, sf_dir("sf0.001"))
+    assert "FullOuter" not in seen[0]._jdf.queryExecution().optimizedPlan().toString()
