@@ -57,8 +57,8 @@ def run_consumption_job(readings: DataFrame, out_dir: str, horizon: int = FC.HOR
     write_csv(timeline.orderBy("month"), f"{out}/timeline")
     kpis = K.kpi_table(timeline)
     write_csv(kpis, f"{out}/kpis")
-    recent = A.detect(panel, focus_months=focus_months).orderBy("month", "meter")
-    write_csv(recent, f"{out}/anomalies")
+    recent = write_parquet(A.detect(panel, focus_months=focus_months), f"{out}/_anomalies")  # sorting reads its input twice
+    write_csv(recent.orderBy("month", "meter"), f"{out}/anomalies")
     return read_result_csv(spark, f"{out}/kpis", kpis.schema)
 
 

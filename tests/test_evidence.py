@@ -5,8 +5,9 @@ import os
 from gridlens.functions.text import strip_ws
 from gridlens.operators import anomalies as A
 from gridlens.operators import causes as C
-from gridlens.plans import feeders, flags
-from tests.conftest import sf_dir
+from gridlens.plans import feeders, flags, jobs
+from gridlens.session import work_dir
+from tests.conftest import rows_of_spark, sf_dir
 
 
 def _logged(spark, small):
@@ -33,3 +34,12 @@ def test_archive_and_readings_meet_in_one_aggregation(spark, monkeypatch):
     monkeypatch.setattr(feeders.AR, "consumption_history", lambda *tables: seen.append(build(*tables)) or seen[-1])
     feeders.consumption_history(spark, sf_dir("sf0.001"))
     assert "FullOuter" not in seen[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_recent_anomalies_are_found_once_and_then_sorted(spark):
+    small, out = sf_dir("sf0.001"), work_dir(spark, "job")
+    jobs.consumption_job(spark, small, out)
+    written = spark.read.parquet(f"{out}/_anomalies")
+    assert written.count() > 0
+    assert rows_of_spark(written.select("meter", "month", "criterion")) == rows_of_spark(
+        jobs.read_result_csv(spark, f"{out}/anomalies", written.schema).select("meter", "month", "criterion"))
