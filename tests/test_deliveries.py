@@ -1,14 +1,12 @@
 """Readings delivered once stay where they are; only the others are sorted out."""
 
-import os
-
 from pyspark.sql import functions as F
 
 from gridlens.operators import curated as C
 from gridlens.operators import panel as P
 from gridlens.operators import revisions as R
 from gridlens.session import work_dir
-from tests.conftest import rows_of_spark, sf_dir
+from tests.conftest import rows_of_spark
 
 
 def _delivered(spark, *rows):
@@ -28,10 +26,11 @@ def test_only_readings_delivered_again_are_sorted_out(spark):
 
 
 def test_a_long_list_of_readings_delivered_again_is_not_sent_to_every_task(spark, monkeypatch):
-    rows = spark.read.parquet(os.path.join(sf_dir("odd"), "meter_readings.parquet"))
-    want = rows_of_spark(P.readings_panel(rows))
+    df = _delivered(spark, *[(i, str(i + day), f"02-0{day}") for i in range(50) for day in range(1, 2 + i % 3)])
+    want = rows_of_spark(P.readings_panel(df))
     monkeypatch.setattr(P, "MOST_SENT", 0)
-    assert rows_of_spark(P.readings_panel(rows)) == want
+    assert rows_of_spark(P.readings_panel(df)) == want
+    assert [r[3] for r in want] == [float(i + 1 + i % 3) for i in sorted(range(50), key=str)]
 
 
 def test_a_merged_batch_is_stored_as_delivered(spark):
