@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions import exact_sum
@@ -45,15 +45,15 @@ def demand_growth(history: DataFrame, meters: DataFrame) -> DataFrame:
     Customer meters of the register only; one on several feeders counts for the smallest.
     """
     feeder = meters.where(F.col("meter_no") != BULK_SUPPLY_METER).groupBy(F.col("meter_no").alias("meter")).agg(F.min("feeder_id").alias("feeder_id"))
-    rows = history.join(feeder, "meter").select("feeder_id", "meter", "month", "kwh")
-    spans = rows.groupBy("meter").agg(F.min("month").alias("first"), F.max("month").alias("last"))
-    start, end = spans.agg(F.min("first"), F.max("last")).first()
-    none = F.lit(None).cast("double")
-    later = F.add_months("month", 12).alias("month")
-    both = rows.select("feeder_id", "meter", "month", F.col("kwh").alias("now"), none.alias("then")).unionByName(
-        rows.select("feeder_id", "meter", later, none.alias("now"), F.col("kwh").alias("then")))
-    both = both.where((F.add_months("month", -12) >= F.lit(start)) & (F.col("month") <= F.lit(end)))
-    pairs = both.groupBy("feeder_id", "meter", "month").agg(F.max("now").alias("now"), F.max("then").alias("then")).join(spans, "meter")
+    rows = history.join(feeder, "meter").select("feeder_id", "meter", "month", "kwh", (F.year("month") * 12 + F.month("month")).alias("at"))
+    start, end = rows.agg(F.min("month"), F.max("month")).first()
+    each = Window.partitionBy("meter")
+    months_on = lambda n: F.max("kwh").over(each.orderBy("at").rangeBetween(n, n))
+    rows = rows.select("*", months_on(-12).alias("before"), months_on(12).alias("after"), F.min("month").over(each).alias("first"), F.max("month").over(each).alias("last"))
+    pair = lambda month, now, then: F.struct(month.alias("month"), now.alias("now"), then.alias("then"))
+    missed = F.when(F.col("after").isNull(), pair(F.add_months("month", 12), F.lit(None).cast("double"), F.col("kwh")))
+    found = F.array_compact(F.array(pair(F.col("month"), F.col("kwh"), F.col("before")), missed))
+    pairs = rows.select("feeder_id", "first", "last", F.inline(found)).where((F.add_months("month", -12) >= F.lit(start)) & (F.col("month") <= F.lit(end)))
     change = F.coalesce("now", F.lit(0.0)) - F.coalesce("then", F.lit(0.0))
     kind = (F.when(F.col("now").isNotNull() & F.col("then").isNotNull(), "usage").when(F.col("then").isNull() & (F.add_months("month", -12) < F.col("first")), "new")
             .when(F.col("now").isNull() & (F.col("month") > F.col("last")), "lost").otherwise("gap"))

@@ -43,3 +43,8 @@ def test_recent_anomalies_are_found_once_and_then_sorted(spark):
     assert written.count() > 0
     assert rows_of_spark(written.select("meter", "month", "criterion")) == rows_of_spark(
         jobs.read_result_csv(spark, f"{out}/anomalies", written.schema).select("meter", "month", "criterion"))
+
+
+def test_months_are_compared_in_one_pass_over_the_history(spark):
+    plan = feeders.demand_growth_by_feeder(spark, sf_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1  # the feeder of each meter
